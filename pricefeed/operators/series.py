@@ -101,10 +101,12 @@ EWMA_SCHEMA = T.StructType(
 def ewma_price_series(target: DataFrame, alpha: float = 0.3) -> DataFrame:
     """Exponentially smoothed stored price per fuel, in date order, gaps ignored.
 
-    The recurrence is sequential, so each fuel's series (one row per stored
+    Null prices are dropped before the latest run per day is picked, so a
+    later run that stored no price does not hide an earlier valued one.  The
+    recurrence is sequential, so each fuel's series (one row per stored
     day, bounded by the calendar) is smoothed in one Arrow batch.
     """
-    series = stored_series(target, valued_only=True)
+    series = stored_series(target.where(F.col("average_price").isNotNull()))
 
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
