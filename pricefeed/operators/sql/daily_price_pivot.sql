@@ -1,6 +1,6 @@
 -- One row per stored day (feed source 4, latest run per fuel and day) with a column per main fuel.
 WITH series AS (
-  SELECT fuel_type, date, arg_max_null(average_price, (execution_date_time, average_price)) AS average_price
+  SELECT fuel_type, date, arg_max_null(average_price, (execution_date_time, coalesce(average_price, '-infinity'::DOUBLE))) AS average_price
   FROM daily_prices WHERE source_id = 4 GROUP BY fuel_type, date
 )
 SELECT date,

@@ -1,6 +1,6 @@
 -- Each valued stored day with the previous valued day of the same fuel.
 WITH series AS (
-  SELECT fuel_type, date, arg_max_null(average_price, (execution_date_time, average_price)) AS average_price
+  SELECT fuel_type, date, arg_max_null(average_price, (execution_date_time, coalesce(average_price, '-infinity'::DOUBLE))) AS average_price
   FROM daily_prices WHERE source_id = 4 GROUP BY fuel_type, date
 ), v AS (SELECT * FROM series WHERE average_price IS NOT NULL)
 SELECT fuel_type, date, average_price,

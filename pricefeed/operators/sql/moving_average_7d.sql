@@ -1,6 +1,6 @@
 -- Trailing seven-calendar-day mean of each fuel's stored price, missing days skipped.
 WITH series AS (
-  SELECT fuel_type, date, arg_max_null(average_price, (execution_date_time, average_price)) AS average_price
+  SELECT fuel_type, date, arg_max_null(average_price, (execution_date_time, coalesce(average_price, '-infinity'::DOUBLE))) AS average_price
   FROM daily_prices WHERE source_id = 4 GROUP BY fuel_type, date
 )
 SELECT fuel_type, date, average_price,
