@@ -35,18 +35,26 @@ def station_latest_prices(year_readings: DataFrame) -> DataFrame:
 def station_price_changes(year_readings: DataFrame) -> DataFrame:
     """Every actual price change per station and fuel, in time order.
 
-    Readings sharing a time collapse to their highest price.  The previous
-    reading is found within (station, fuel, day) partitions; the first reading
-    of each day takes the last reading of the station's previous active day
-    from a per-day carry table, which is small (one row per station, fuel and
-    day).
+    Readings sharing a time collapse to their highest price.  The readings are
+    shuffled once, by (station, fuel, day): a busy station is spread over its
+    days instead of landing in one task.  Within a day the previous reading
+    comes from a window; the first reading of a day takes the last price of
+    the station's previous active day from a carry table holding one row per
+    (station, fuel, day), aggregated map-side so only that small table is
+    shuffled for it.
     """
-    points = valid_prices(year_readings).groupBy("station_id", "nom", "ts").agg(F.max("price").alias("price"))
-    points = points.withColumn("_day", F.to_date("ts"))
     keys = ["station_id", "nom"]
+    valid = valid_prices(year_readings).withColumn("_day", F.to_date("ts"))
+    points = (
+        valid.repartition(*keys, "_day")
+        .groupBy(*keys, "_day", "ts")
+        .agg(F.max("price").alias("price"))
+    )
     in_day = Window.partitionBy(*keys, "_day").orderBy("ts")
     points = points.withColumn("_prev", F.lag("price").over(in_day))
-    day_last = points.groupBy(*keys, "_day").agg(F.max_by("price", "ts").alias("_last"))
+    # Last price of each (station, fuel, day), combined map-side from the
+    # readings: the latest time wins, then the highest price.
+    day_last = valid.groupBy(*keys, "_day").agg(F.max(F.struct("ts", "price"))["price"].alias("_last"))
     carry = day_last.select(
         *keys, "_day", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_day")).alias("_carry")
     )
@@ -152,31 +160,43 @@ ROBUST_SCHEMA = T.StructType(
 )
 
 
-def _trim_histogram(pdf: pd.DataFrame, k: float) -> pd.DataFrame:
-    prices = pdf["price"].to_numpy(dtype="float64")
-    counts = pdf["copies"].to_numpy(dtype="float64")
-    keep = np.ones(len(prices), dtype=bool)
-    rounds = 0
-    while True:
-        rounds += 1
-        w = counts * keep
-        n = w.sum()
-        m = (w * prices).sum() / n
-        s = np.sqrt((w * (prices - m) ** 2).sum() / n)
-        drop = keep & (np.abs(prices - m) > k * s)
-        if not drop.any():
-            break
+def _trim_partition(batches, k: float):
+    """Trim every (fuel, day) histogram of one partition at once, vectorised over groups."""
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
+    g, keys = pd.factorize(pd.MultiIndex.from_arrays([pdf["nom"], pdf["day"]]))
+    n_groups = len(keys)
+    price = pdf["price"].to_numpy(dtype="float64")
+    copies = pdf["copies"].to_numpy(dtype="float64")
+    keep = np.ones(len(price), dtype=bool)
+    done = np.zeros(n_groups, dtype=bool)
+    rounds = np.zeros(n_groups, dtype=np.int32)
+    mean = np.zeros(n_groups)
+    kept = np.zeros(n_groups)
+    while not done.all():
+        w = copies * keep
+        n = np.bincount(g, weights=w, minlength=n_groups)
+        m = np.bincount(g, weights=w * price, minlength=n_groups) / n
+        sd = np.sqrt(np.bincount(g, weights=w * (price - m[g]) ** 2, minlength=n_groups) / n)
+        live = ~done[g]
+        drop = keep & live & (np.abs(price - m[g]) > k * sd[g])
+        dropped = np.bincount(g, weights=drop, minlength=n_groups) > 0
+        rounds[~done] += 1
+        finished = ~done & ~dropped
+        mean[finished], kept[finished] = m[finished], n[finished]
         keep &= ~drop
-    total = int(counts.sum())
-    kept = int((counts * keep).sum())
-    return pd.DataFrame(
+        done |= finished
+    total = np.bincount(g, weights=copies, minlength=n_groups)
+    yield pd.DataFrame(
         {
-            "fuel_type": [pdf["nom"].iat[0]],
-            "date": [pdf["day"].iat[0]],
-            "robust_mean": [m],
-            "kept": [kept],
-            "dropped": [total - kept],
-            "rounds": [rounds],
+            "fuel_type": keys.get_level_values(0),
+            "date": keys.get_level_values(1),
+            "robust_mean": mean,
+            "kept": kept.astype("int64"),
+            "dropped": (total - kept).astype("int64"),
+            "rounds": rounds,
         }
     )
 
@@ -184,13 +204,17 @@ def _trim_histogram(pdf: pd.DataFrame, k: float) -> pd.DataFrame:
 def robust_daily_mean(year_readings: DataFrame, k: float = 3.0) -> DataFrame:
     """Per fuel and day, the mean left after repeatedly discarding readings beyond k standard deviations.
 
-    Readings are first reduced on the JVM side to a histogram of (price, copies)
-    per group, so a group's size is its number of distinct prices, not its
-    number of readings; the iterative trimming then runs on that histogram.
+    Each round uses the mean and population standard deviation of the readings
+    still kept, and the loop stops at the first round that discards nothing.
+    Readings are first reduced on the JVM side to a histogram of (price,
+    copies) per group, combined map-side, so a group's size is its number of
+    distinct prices, not its number of readings.  The histograms are then
+    hash-partitioned by group and every partition is trimmed in one vectorised
+    pass over all of its groups.
     """
     priced = price_readings(year_readings, strict=True, keep_no_value=False)
     hist = priced.groupBy("nom", "day", "price").agg(F.count(F.lit(1)).alias("copies"))
-    return hist.groupBy("nom", "day").applyInPandas(lambda pdf: _trim_histogram(pdf, k), ROBUST_SCHEMA)
+    return hist.repartition("nom", "day").mapInPandas(lambda it: _trim_partition(it, k), ROBUST_SCHEMA)
 
 
 def heavy_hitter_stations(year_readings: DataFrame, top: int = 20, min_share: float = 0.005) -> DataFrame:
