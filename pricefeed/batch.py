@@ -14,7 +14,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefeed.operators import audit, cleaning, daily, quality, series, stations
+from pricefeed.operators import audit, cleaning, daily, models, quality, series, stations
 from pricefeed.plans import jobs, windows
 from pricefeed.plans.store import RunContext, stamp_lineage
 from pricefeed.session import scratch_path
@@ -194,6 +194,10 @@ def target_dedup_latest(spark: SparkSession, folder: str) -> DataFrame:
     return audit.target_dedup_latest(S.daily_prices(spark, folder))
 
 
+def stored_vs_recomputed(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.stored_vs_recomputed(S.daily_prices(spark, folder), S.year_readings(spark, folder))
+
+
 def run_state(spark: SparkSession, folder: str) -> DataFrame:
     return audit.run_state(S.run_ledger(spark, folder))
 
@@ -309,3 +313,22 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def heavy_hitter_stations(spark: SparkSession, folder: str) -> DataFrame:
     return stations.heavy_hitter_stations(S.year_readings(spark, folder))
+
+
+# Models ----------------------------------------------------------------------
+
+# Annual archives from this year on are scored by the anomaly model; earlier
+# ones train it.
+SCORE_FROM = "2022"
+
+
+def price_forecast(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
+    return models.price_forecast(S.daily_prices(spark, folder), horizon)
+
+
+def reading_anomaly_model(spark: SparkSession, folder: str, score_from: str = SCORE_FROM) -> DataFrame:
+    return models.reading_anomaly_scores(S.year_readings(spark, folder), score_from)
+
+
+def price_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    return models.price_change_points(S.daily_prices(spark, folder))

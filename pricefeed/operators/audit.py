@@ -12,7 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricefeed.operators.series import latest_per_key
+from pricefeed.operators.daily import backfill_prices
+from pricefeed.operators.series import latest_per_key, stored_series
 from pricefeed.sources.tables import LEDGER_COLUMNS, TARGET_COLUMNS
 
 
@@ -114,3 +115,17 @@ def ledger_table_reconcile(ledger: DataFrame, target: DataFrame) -> DataFrame:
         stored_rows.alias("stored_rows"),
         (logged_rows != stored_rows).alias("mismatch"),
     )
+
+
+def stored_vs_recomputed(target: DataFrame, year_readings: DataFrame) -> DataFrame:
+    """Stored daily prices of the feed next to a fresh backfill computation, per fuel and day."""
+    stored = stored_series(target).withColumnRenamed("average_price", "stored_price")
+    fresh = backfill_prices(year_readings).withColumnRenamed("average_price", "recomputed_price")
+    both = stored.join(fresh, ["fuel_type", "date"], "full_outer")
+    return both.select(
+        "fuel_type",
+        "date",
+        "stored_price",
+        "recomputed_price",
+        (F.col("stored_price") - F.col("recomputed_price")).alias("diff"),
+    )
