@@ -24,7 +24,7 @@ def run_duckdb(sql: str, folder: str) -> pd.DataFrame:
     con = duckdb.connect()
     for name in FEED_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm(v, digits: int):

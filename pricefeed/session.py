@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,14 +33,18 @@ def build_session(master: str | None = None, app_name: str = "pricefeed", **conf
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables and checkpoints there.  It must be set on
-    the cluster; a machine-local temporary folder would break on executor loss.
+    Jobs write intermediate tables and checkpoints there.  On a cluster it
+    must be set: a machine-local temporary folder would break on executor
+    loss.  Only a local-mode session, whose executors share one machine, gets
+    a fresh temporary folder when the setting is missing.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(folder)
+        spark.conf.set("spark.checkpoint.dir", folder)
     return folder.rstrip("/")
 
 
