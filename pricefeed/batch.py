@@ -82,9 +82,7 @@ def backfill_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_means_for_days(spark: SparkSession, folder: str, days: list[date] = UNIT_CHANGE_DAYS) -> DataFrame:
     """Daily means from the chosen days' archives; fails on a missing, empty or malformed archive."""
-    feed = S.day_feed(spark, folder)
-    jobs.require_day_readings(feed, days)
-    return daily.daily_prices_for_days(S.flatten_feed(feed.where(F.col("file_date").isin(days))))
+    return jobs.checked_day_prices(S.day_feed(spark, folder), days, scratch_path(spark, "daily_means"))
 
 
 def lineage_stamp(

@@ -23,6 +23,39 @@ from pricefeed.operators.cleaning import price_readings, same_day
 MAIN_FUELS = ("Gazole", "SP95", "SP98", "E10", "E85", "GPLc")
 
 
+def year_archive_totals(year_readings: DataFrame, **unit) -> DataFrame:
+    """One pass over annual readings: per (archive, exact fuel name, day) the row count and sums.
+
+    ``rows`` counts every reading row of the archive (so empty archives can be
+    told apart), ``_sum`` and ``_valued`` the used readings.  Malformed used
+    readings fail the query.  Small enough to materialise and check before
+    the means are finished by :func:`means_from_year_totals`.
+    """
+    used = R.is_complete() & (F.col("maj") != "")
+    checked = year_readings.where(R.well_formed_or_fail(used=used)).withColumns(
+        {"_ts": R.parse_timestamp(), "_raw": R.parse_price_text()}
+    )
+    m = R.millionths(R.in_euros("_raw", "_ts", **unit))
+    return checked.groupBy("period_key", "nom", F.to_date("_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(used, F.lit(1))).alias("readings"),
+        F.sum(F.when(used, m)).alias("_sum"),
+        F.count(F.when(used, m)).alias("_valued"),
+    )
+
+
+def means_from_year_totals(totals: DataFrame) -> DataFrame:
+    """Daily means over every archive copy from :func:`year_archive_totals`."""
+    per_day = totals.where(F.col("readings") > 0).groupBy("nom", "day").agg(
+        F.sum("_sum").alias("_sum"), F.sum("_valued").alias("_valued")
+    )
+    return per_day.select(
+        F.col("nom").alias("fuel_type"),
+        F.col("day").alias("date"),
+        R.rounded_mean_of_millionths("_sum", "_valued").alias("average_price"),
+    )
+
+
 def exact_mean(priced: DataFrame, keys: Iterable[str], price: str = "price") -> DataFrame:
     """Mean price per group, rounded half to even to 3 decimals; null when no reading has a value.
 
@@ -62,6 +95,39 @@ def daily_prices_for_days(day_readings: DataFrame, **unit) -> DataFrame:
     return daily_mean(same_day(price_readings(day_readings, strict=True, keep_no_value=True, **unit)))
 
 
+def day_archive_totals(day_readings: DataFrame, **unit) -> DataFrame:
+    """One pass over daily readings: per (archive day, exact fuel name) the element count and same-day sums.
+
+    ``elements`` counts every reading of the archive, usable or not, so a
+    caller can tell an archive without readings from one whose readings are
+    all stale; ``readings``, ``_sum`` and ``_valued`` cover the used same-day
+    readings that the daily mean is made of.  Malformed used readings fail
+    the query.  The result has one row per archive and fuel, small enough to
+    materialise and check before anything is written.
+    """
+    used = R.is_complete() & (F.col("maj") != "")
+    checked = day_readings.where(R.well_formed_or_fail(used=used)).withColumns(
+        {"_ts": R.parse_timestamp(), "_raw": R.parse_price_text()}
+    )
+    same = used & (F.to_date("_ts") == F.col("file_date"))
+    m = R.millionths(R.in_euros("_raw", "_ts", **unit))
+    return checked.groupBy("file_date", "nom").agg(
+        F.count(F.lit(1)).alias("elements"),
+        F.count(F.when(same, F.lit(1))).alias("readings"),
+        F.sum(F.when(same, m)).alias("_sum"),
+        F.count(F.when(same, m)).alias("_valued"),
+    )
+
+
+def means_from_day_totals(totals: DataFrame) -> DataFrame:
+    """Daily means (fuel_type, date, average_price) from :func:`day_archive_totals`."""
+    return totals.where(F.col("readings") > 0).select(
+        F.col("nom").alias("fuel_type"),
+        F.col("file_date").alias("date"),
+        R.rounded_mean_of_millionths("_sum", "_valued").alias("average_price"),
+    )
+
+
 def daily_mean_all_copies(day_readings: DataFrame) -> DataFrame:
     """Daily means over every copy in every daily archive (no same-day filter), with reading counts."""
     priced = price_readings(day_readings, strict=True, keep_no_value=True)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pricefeed.functions import readings as R
 from pricefeed.operators.audit import target_dedup_latest
 from pricefeed.operators.cleaning import classify_readings
-from pricefeed.operators.daily import backfill_prices, daily_prices_for_days
+from pricefeed.operators.daily import day_archive_totals, means_from_day_totals, means_from_year_totals, year_archive_totals
 from pricefeed.plans.store import CatalogTable, RunContext, append_events, ledger_event, stamp_lineage
 from pricefeed.plans.windows import catchup_window, year_range
 from pricefeed.sources.tables import TARGET_COLUMNS, flatten_feed
@@ -52,21 +52,24 @@ class LoadTables:
         return self.target.spark
 
 
-def run_logged(tables: LoadTables, ctx: RunContext, compute: Callable[[], DataFrame], commit: str = "append") -> DataFrame:
+def run_logged(
+    tables: LoadTables, ctx: RunContext, compute: Callable[[str], DataFrame], commit: str = "append"
+) -> DataFrame:
     """Run one load between its ledger events; returns the rows the run wrote.
 
-    ``commit`` is ``append`` (add the rows) or ``merge`` (replace stored rows
-    of the same key, atomically).  On failure the ledger gets a ``FAILED`` event
-    and the error is raised again.
+    ``compute`` gets the run's folder (for intermediate tables) and returns
+    the rows to write.  ``commit`` is ``append`` (add the rows) or ``merge``
+    (replace stored rows of the same key, atomically).  On failure the ledger
+    gets a ``FAILED`` event and the error is raised again.
     """
     spark = tables.spark
     tables.target.ensure_namespace()
     append_events(tables.ledger, [ledger_event(ctx, 0, "WIP")])
     try:
-        rows = compute()
         run_folder = f"{tables.runs_root.rstrip('/')}/run-{ctx.run_id}"
-        rows.select(*TARGET_COLUMNS).write.mode("errorifexists").parquet(run_folder)
-        written = spark.read.parquet(run_folder)
+        rows = compute(run_folder)
+        rows.select(*TARGET_COLUMNS).write.mode("errorifexists").parquet(f"{run_folder}/rows")
+        written = spark.read.parquet(f"{run_folder}/rows")
         n = written.count()
         if commit == "merge":
             merge_into_target(tables.target, written)
@@ -81,36 +84,44 @@ def run_logged(tables: LoadTables, ctx: RunContext, compute: Callable[[], DataFr
         raise
 
 
-def require_day_readings(stations: DataFrame, days: list[date]) -> None:
-    """Fail unless every day has station rows with at least one reading."""
+def checked_day_prices(stations: DataFrame, days: list[date], work_folder: str) -> DataFrame:
+    """Daily means of the chosen days' archives, scanned once.
+
+    Readings are reduced to per-(archive day, fuel) totals, which are written
+    to ``work_folder``; the check that every chosen day has readings and the
+    final means both read that small table.  Fails on a missing or empty
+    archive, or on a malformed used reading.
+    """
+    spark = stations.sparkSession
     if not days:
-        return
-    counts = (
-        stations.where(F.col("file_date").isin(days))
-        .groupBy("file_date")
-        .agg(F.sum(F.size("prix")).alias("n"))
-        .collect()
-    )
-    found = {r["file_date"]: r["n"] for r in counts}
-    missing = [d.isoformat() for d in days if not found.get(d)]
+        return spark.createDataFrame([], "fuel_type string, date date, average_price double")
+    readings = flatten_feed(stations.where(F.col("file_date").isin(days)))
+    day_archive_totals(readings).write.mode("overwrite").parquet(f"{work_folder}/day_totals")
+    totals = spark.read.parquet(f"{work_folder}/day_totals")
+    found = {r["file_date"] for r in totals.groupBy("file_date").agg(F.sum("elements").alias("n")).where("n > 0").collect()}
+    missing = [d.isoformat() for d in days if d not in found]
     if missing:
         raise MissingPeriodError(f"daily archives missing or without readings: {', '.join(missing)}")
+    return means_from_day_totals(totals)
 
 
-def require_year_readings(year_readings: DataFrame, years: list[str]) -> None:
-    """Fail unless every year has readings."""
-    counts = year_readings.where(F.col("period_key").isin(years)).groupBy("period_key").count().collect()
-    found = {r["period_key"]: r["count"] for r in counts}
-    missing = [y for y in years if not found.get(y)]
+def checked_year_prices(year_readings: DataFrame, years: list[str], work_folder: str) -> DataFrame:
+    """Backfill means over the chosen annual archives, scanned once; fails on an empty year."""
+    spark = year_readings.sparkSession
+    year_archive_totals(year_readings.where(F.col("period_key").isin(years))).write.mode("overwrite").parquet(
+        f"{work_folder}/year_totals"
+    )
+    totals = spark.read.parquet(f"{work_folder}/year_totals")
+    found = {r["period_key"] for r in totals.select("period_key").distinct().collect()}
+    missing = [y for y in years if y not in found]
     if missing:
         raise MissingPeriodError(f"annual archives missing or without readings: {', '.join(missing)}")
+    return means_from_year_totals(totals)
 
 
-def prices_for_days(stations: DataFrame, days: list[date], ctx: RunContext) -> DataFrame:
+def prices_for_days(stations: DataFrame, days: list[date], ctx: RunContext, work_folder: str) -> DataFrame:
     """Stamped daily prices of the chosen days' archives, same-day readings only."""
-    require_day_readings(stations, days)
-    readings = flatten_feed(stations.where(F.col("file_date").isin(days)))
-    return stamp_lineage(daily_prices_for_days(readings), ctx)
+    return stamp_lineage(checked_day_prices(stations, days, work_folder), ctx)
 
 
 def without_stored_keys(rows: DataFrame, target: DataFrame) -> DataFrame:
@@ -131,10 +142,10 @@ def incremental_load(
     table; ``skip_existing`` appends only keys not yet stored.
     """
 
-    def compute() -> DataFrame:
+    def compute(work_folder: str) -> DataFrame:
         stored = tables.target.read()
         days = catchup_days(stored, today)
-        rows = prices_for_days(stations, days, ctx)
+        rows = prices_for_days(stations, days, ctx, work_folder)
         return without_stored_keys(rows, stored) if skip_existing else rows
 
     return run_logged(tables, ctx, compute)
@@ -154,10 +165,9 @@ def backfill_load(
     outside the requested years.
     """
 
-    def compute() -> DataFrame:
+    def compute(work_folder: str) -> DataFrame:
         years = [r["period_key"] for r in year_range(tables.spark, start_year, end_year).collect()]
-        require_year_readings(year_readings, years)
-        rows = stamp_lineage(backfill_prices(year_readings.where(F.col("period_key").isin(years))), ctx)
+        rows = stamp_lineage(checked_year_prices(year_readings, years, work_folder), ctx)
         return without_stored_keys(rows, tables.target.read()) if skip_existing else rows
 
     return run_logged(tables, ctx, compute)
@@ -205,7 +215,7 @@ def merge_into_target(target: CatalogTable, new_rows: DataFrame) -> None:
 
 def upsert_daily_prices(stations: DataFrame, tables: LoadTables, ctx: RunContext, days: list[date]) -> DataFrame:
     """Compute the days' prices and merge them into the target; returns the whole merged table."""
-    run_logged(tables, ctx, lambda: prices_for_days(stations, days, ctx), commit="merge")
+    run_logged(tables, ctx, lambda work_folder: prices_for_days(stations, days, ctx, work_folder), commit="merge")
     return tables.target.read()
 
 
