@@ -86,6 +86,30 @@ def well_formed_or_fail(maj="maj", valeur="valeur", used: Column | None = None)
     )
 
 
+def strict_timestamp(maj="maj", used: Column | None = None) -> Column:
+    """Update time of a used reading, failing the query on text that is not an ISO time.
+
+    The check is part of the value, so each row is parsed once; it only runs
+    where the value is consumed (every aggregate over it does).  For row-level
+    outputs that may be counted without reading the column, also filter with
+    :func:`well_formed_or_fail`.
+    """
+    m = col(maj)
+    skip = m.isNull() | (m == "") if used is None else ~used
+    bad = F.raise_error(F.concat(F.lit("malformed update time in a reading: '"), m, F.lit("'")))
+    return F.when(skip, F.lit(None).cast("timestamp_ntz")).otherwise(F.coalesce(parse_timestamp(m), bad.cast("timestamp_ntz")))
+
+
+def strict_price(valeur="valeur", used: Column | None = None) -> Column:
+    """Price text of a used reading as a double ('nan' is null), failing the query on other text."""
+    v = col(valeur)
+    skip = v.isNull() | is_no_value(v)
+    if used is not None:
+        skip = ~used | skip
+    bad = F.raise_error(F.concat(F.lit("malformed price in a reading: '"), v, F.lit("'")))
+    return F.when(skip, F.lit(None).cast("double")).otherwise(F.coalesce(parse_price_text(v), bad.cast("double")))
+
+
 def in_euros(price, ts, cutoff: str = UNIT_CUTOFF, divisor: float = UNIT_DIVISOR) -> Column:
     """Rescale old-unit prices: the unit follows the reading's own time, cutoff exclusive."""
     p, t = col(price), col(ts)

@@ -38,16 +38,19 @@ def price_readings(
     euros, null for a 'nan' price).
 
     ``strict=True`` fails the query on a used reading whose time or price text
-    is malformed, as a load must; ``strict=False`` drops such readings instead,
-    for audits that must not stop.  ``keep_no_value=False`` also drops 'nan'
-    prices.
+    is malformed, as a load must; the check is evaluated with the parse, so
+    it applies wherever ``ts``/``price`` are consumed (any aggregate over
+    them).  ``strict=False`` drops such readings instead, for audits that must
+    not stop.  ``keep_no_value=False`` also drops 'nan' prices.
     """
     used = R.is_complete() & (F.col("maj") != "")
     if strict:
-        kept = readings.where(used).where(R.well_formed_or_fail(used=used))
+        typed = readings.where(used).withColumns(
+            {"ts": R.strict_timestamp(used=used), "_raw_price": R.strict_price(used=used)}
+        )
     else:
         kept = readings.where(used & R.is_valid_timestamp() & (R.is_decimal() | R.is_no_value()))
-    typed = kept.withColumns({"ts": R.parse_timestamp(), "_raw_price": R.parse_price_text()})
+        typed = kept.withColumns({"ts": R.parse_timestamp(), "_raw_price": R.parse_price_text()})
     if not keep_no_value:
         typed = typed.where(F.col("_raw_price").isNotNull())
     return typed.withColumns(
@@ -88,8 +91,14 @@ def same_day_readings(readings: DataFrame) -> DataFrame:
 def normalised_prices(
     readings: DataFrame, cutoff: str = R.UNIT_CUTOFF, divisor: float = R.UNIT_DIVISOR
 ) -> DataFrame:
-    """Every used annual reading with its day and euro price ('nan' gives null); repeats kept."""
-    priced = price_readings(readings, strict=True, keep_no_value=True, cutoff=cutoff, divisor=divisor)
+    """Every used annual reading with its day and euro price ('nan' gives null); repeats kept.
+
+    A row-level output, so malformed text is also checked in a filter that
+    holds even when the result is only counted.
+    """
+    used = R.is_complete() & (F.col("maj") != "")
+    checked = readings.where(R.well_formed_or_fail(used=used))
+    priced = price_readings(checked, strict=True, keep_no_value=True, cutoff=cutoff, divisor=divisor)
     return priced.select("period_key", "station_id", "nom", F.col("day").alias("date"), "price")
 
 

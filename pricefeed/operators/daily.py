@@ -32,9 +32,7 @@ def year_archive_totals(year_readings: DataFrame, **unit) -> DataFrame:
     the means are finished by :func:`means_from_year_totals`.
     """
     used = R.is_complete() & (F.col("maj") != "")
-    checked = year_readings.where(R.well_formed_or_fail(used=used)).withColumns(
-        {"_ts": R.parse_timestamp(), "_raw": R.parse_price_text()}
-    )
+    checked = year_readings.withColumns({"_ts": R.strict_timestamp(used=used), "_raw": R.strict_price(used=used)})
     m = R.millionths(R.in_euros("_raw", "_ts", **unit))
     return checked.groupBy("period_key", "nom", F.to_date("_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -106,9 +104,7 @@ def day_archive_totals(day_readings: DataFrame, **unit) -> DataFrame:
     materialise and check before anything is written.
     """
     used = R.is_complete() & (F.col("maj") != "")
-    checked = day_readings.where(R.well_formed_or_fail(used=used)).withColumns(
-        {"_ts": R.parse_timestamp(), "_raw": R.parse_price_text()}
-    )
+    checked = day_readings.withColumns({"_ts": R.strict_timestamp(used=used), "_raw": R.strict_price(used=used)})
     same = used & (F.to_date("_ts") == F.col("file_date"))
     m = R.millionths(R.in_euros("_raw", "_ts", **unit))
     return checked.groupBy("file_date", "nom").agg(

@@ -25,8 +25,16 @@ def test_backfill_mean_is_one_exchange_with_pushdown_and_pruning(spark):
 
 
 def test_chosen_days_are_pushed_to_the_scan(spark):
-    p = plan(batch.daily_means_for_days(spark, data_folder("sf0.001"), [date(2022, 1, 3), date(2022, 1, 4)]))
-    assert "In(file_date" in p or "file_date IN" in p
+    from pyspark.sql import functions as F
+
+    from pricefeed.operators.daily import day_archive_totals
+    from pricefeed.sources import tables as S
+
+    feed = S.day_feed(spark, data_folder("sf0.001"))
+    days = [date(2022, 1, 3), date(2022, 1, 4)]
+    p = plan(day_archive_totals(S.flatten_feed(feed.where(F.col("file_date").isin(days)))))
+    assert "In(file_date" in p
+    assert p.count("Exchange") == 1
 
 
 @pytest.mark.parametrize(
