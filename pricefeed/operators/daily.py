@@ -170,17 +170,27 @@ def daily_price_stats(year_readings: DataFrame) -> DataFrame:
     ).withColumnsRenamed({"nom": "fuel_type", "day": "date"})
 
 
-def daily_median_exact(year_readings: DataFrame) -> DataFrame:
-    """Exact median price per fuel and day.
+def exact_median(priced: DataFrame, keys: Iterable[str], price: str = "price") -> DataFrame:
+    """Exact median of ``price`` per group (mean of the two middle values when even) and the count ``n``.
 
-    Spark's exact percentile keeps a value-to-count map per group, so its
-    memory follows the number of distinct prices in a group, not the number of
-    readings, and it combines partially on the map side.
+    Readings are first reduced map-side to a histogram of (price, copies) per
+    group; the exact percentile then weighs each distinct price by its
+    copies, so its work and memory follow the number of distinct prices in a
+    group rather than the number of readings.
     """
+    keys = list(keys)
+    hist = priced.groupBy(*keys, price).agg(F.count(F.lit(1)).alias("_copies"))
+    return hist.groupBy(*keys).agg(
+        F.percentile(price, 0.5, F.col("_copies")).alias("median"), F.sum("_copies").alias("n")
+    )
+
+
+def daily_median_exact(year_readings: DataFrame) -> DataFrame:
+    """Exact median price per fuel and day, with the number of readings."""
     priced = price_readings(year_readings, strict=True, keep_no_value=False)
-    return priced.groupBy("nom", "day").agg(
-        F.median("price").alias("median_price"), F.count(F.lit(1)).alias("n")
-    ).select(F.col("nom").alias("fuel_type"), F.col("day").alias("date"), "median_price", "n")
+    return exact_median(priced, ["nom", "day"]).select(
+        F.col("nom").alias("fuel_type"), F.col("day").alias("date"), F.col("median").alias("median_price"), "n"
+    )
 
 
 def daily_quantiles_approx(year_readings: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefeed.operators.cleaning import price_readings
+from pricefeed.operators.daily import exact_median
 from pricefeed.operators.series import stored_series
 
 # Robust spread of a normal distribution: 1.4826 * median absolute deviation.
@@ -70,7 +71,7 @@ def reading_anomaly_scores(
     scores above ``threshold``, such as a price typed in the wrong unit.
     """
     priced = price_readings(year_readings, strict=False, keep_no_value=False).where(F.col("price") > 0)
-    day_median = priced.groupBy("nom", "day").agg(F.median("price").alias("day_median"))
+    day_median = exact_median(priced, ["nom", "day"]).select("nom", "day", F.col("median").alias("day_median"))
     rel = priced.join(day_median, ["nom", "day"]).withColumn("rel", F.log(F.col("price") / F.col("day_median")))
     history = rel.where(F.col("period_key") < score_from)
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from pricefeed.functions import readings as R
 from pricefeed.operators.cleaning import price_readings
+from pricefeed.operators.daily import exact_median
 
 
 def valid_prices(year_readings: DataFrame) -> DataFrame:
@@ -111,15 +112,16 @@ def station_deviation_from_mean(year_readings: DataFrame) -> DataFrame:
     """Each station's mean gap to the national daily mean of the same fuel.
 
     The gap sums are rewritten as sum(price) - sum(count * day_mean), so the
-    readings are reduced to one row per (station, fuel, day) before the join
-    with the (fuel, day) means.
+    readings are reduced once to one row per (station, fuel, day); the daily
+    mean is a window over that small table (one row per reporting station in
+    each fuel and day), and the readings are scanned a single time.
     """
     priced = price_readings(year_readings, strict=True, keep_no_value=False)
     per_station_day = priced.groupBy("station_id", "nom", "day").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_s")
     )
-    day_mean = per_station_day.groupBy("nom", "day").agg((F.sum("_s") / F.sum("_n")).alias("_mean"))
-    joined = per_station_day.join(day_mean, ["nom", "day"])
+    fuel_day = Window.partitionBy("nom", "day")
+    joined = per_station_day.withColumn("_mean", F.sum("_s").over(fuel_day) / F.sum("_n").over(fuel_day))
     return joined.groupBy("station_id", "nom").agg(
         F.sum("_n").alias("readings"),
         ((F.sum("_s") - F.sum(F.col("_n") * F.col("_mean"))) / F.sum("_n")).alias("mean_gap"),
@@ -133,7 +135,7 @@ def price_outliers(year_readings: DataFrame, low: float = 0.75, high: float = 1.
     when their measured size is small and falls back to a shuffle join otherwise.
     """
     priced = price_readings(year_readings, strict=True, keep_no_value=False)
-    medians = priced.groupBy("nom", "day").agg(F.median("price").alias("median"))
+    medians = exact_median(priced, ["nom", "day"]).drop("n")
     joined = priced.join(medians, ["nom", "day"])
     return joined.where(
         (F.col("price") > F.lit(high) * F.col("median")) | (F.col("price") < F.lit(low) * F.col("median"))
