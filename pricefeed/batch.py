@@ -12,7 +12,6 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricefeed.operators import audit, cleaning, daily, models, quality, series, stations
 from pricefeed.plans import jobs, windows
