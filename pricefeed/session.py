@@ -20,6 +20,16 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster: many initial shuffle partitions that
+# adaptive execution coalesces to ~128 MiB each, and 256 MiB scan splits.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "pricefeed", **conf: str) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF`; extra settings override it."""
     builder = SparkSession.builder.appName(app_name)
