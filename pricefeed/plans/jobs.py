@@ -124,6 +124,18 @@ def prices_for_days(stations: DataFrame, days: list[date], ctx: RunContext, work
     return stamp_lineage(checked_day_prices(stations, days, work_folder), ctx)
 
 
+def checked_reading_prices(readings: DataFrame, days: list[date], work_folder: str) -> DataFrame:
+    """Like :func:`checked_day_prices`, for flat raw readings (one row per ``prix`` element)."""
+    spark = readings.sparkSession
+    day_archive_totals(readings).write.mode("overwrite").parquet(f"{work_folder}/day_totals")
+    totals = spark.read.parquet(f"{work_folder}/day_totals")
+    found = {r["file_date"] for r in totals.groupBy("file_date").agg(F.sum("elements").alias("n")).where("n > 0").collect()}
+    missing = [d.isoformat() for d in days if d not in found]
+    if missing:
+        raise MissingPeriodError(f"daily archives missing or without readings: {', '.join(missing)}")
+    return means_from_day_totals(totals)
+
+
 def without_stored_keys(rows: DataFrame, target: DataFrame) -> DataFrame:
     """Drop rows whose (source, exact fuel name, day) is already stored."""
     return rows.join(target.select(*TARGET_KEY).distinct(), TARGET_KEY, "left_anti")
@@ -151,6 +163,45 @@ def incremental_load(
     return run_logged(tables, ctx, compute)
 
 
+def incremental_load_from_archives(
+    archives: DataFrame,
+    landing_dir: str,
+    tables: LoadTables,
+    ctx: RunContext,
+    today: date,
+    skip_existing: bool = False,
+) -> DataFrame:
+    """The catch-up from raw files: plan the days, unpack their ZIPs, read the XML, load.
+
+    ``archives`` lists the landed archives (archive, member, period_key,
+    landed_at) whose ZIP files sit in ``landing_dir``.  The window's members
+    are unpacked into the run folder, parsed once into a flat readings table
+    there, checked and aggregated, then appended like :func:`incremental_load`.
+    A day without a landed archive, an archive that cannot be read, a member
+    rejected as unsafe, malformed XML or text, or a day without readings fails
+    the run.
+    """
+    from pricefeed.sources.archives import ArchiveError, unpack_archives
+    from pricefeed.sources.xml_feed import land_feed_readings
+
+    def compute(work_folder: str) -> DataFrame:
+        stored = tables.target.read()
+        days = catchup_days(stored, today)
+        if not days:
+            return stamp_lineage(tables.spark.createDataFrame([], "fuel_type string, date date, average_price double"), ctx)
+        keys = [d.strftime("%Y%m%d") for d in days]
+        unpacked = unpack_archives(archives, landing_dir, f"{work_folder}/staging", keys).collect()
+        rejected = sorted(r["archive"] for r in unpacked if r["status"] != "ok")
+        if rejected:
+            raise ArchiveError(f"archives with unsafe member names: {', '.join(rejected)}")
+        documents = [f"{work_folder}/staging/{r['member']}" for r in unpacked]
+        readings = land_feed_readings(tables.spark, documents, f"{work_folder}/readings")
+        rows = stamp_lineage(checked_reading_prices(readings, days, work_folder), ctx)
+        return without_stored_keys(rows, stored) if skip_existing else rows
+
+    return run_logged(tables, ctx, compute)
+
+
 def backfill_load(
     year_readings: DataFrame,
     tables: LoadTables,

@@ -152,3 +152,44 @@ def test_compaction_keeps_latest_run_and_is_idempotent(spark):
     once = [tuple(r) for r in jobs.compact_target(tables.target).collect()]
     assert once == [("E10", date(2022, 1, 1), 2.0, 4, early, late)]
     assert [tuple(r) for r in jobs.compact_target(tables.target).collect()] == once
+
+
+def write_zip_feed(root, readings):
+    """One ZIP per archive day holding that day's feed document (readings invented for the tests)."""
+    import io
+    import os
+    import zipfile
+    from xml.sax.saxutils import quoteattr
+
+    os.makedirs(root, exist_ok=True)
+    landed = []
+    for day in sorted({r[0] for r in readings}):
+        key = day.strftime("%Y%m%d")
+        parts = ["<feed>"]
+        for station in sorted({r[1] for r in readings if r[0] == day}):
+            parts.append(f'<station id="{station}">')
+            for _, st, nom, id_, maj, val in [r for r in readings if r[0] == day and r[1] == station]:
+                attrs = "".join(f" {n}={quoteattr(v)}" for n, v in (("nom", nom), ("id", id_), ("maj", maj), ("valeur", val)) if v is not None)
+                parts.append(f"<prix{attrs}/>")
+            parts.append("</station>")
+        parts.append("</feed>")
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as zf:
+            zf.writestr(f"fuel_day_{key}.xml", "".join(parts))
+        with open(f"{root}/fuel_day_{key}.zip", "wb") as f:
+            f.write(buf.getvalue())
+        landed.append((f"fuel_day_{key}.zip", key, "day", f"fuel_day_{key}.xml", datetime(2022, 1, 2, 4)))
+    return landed
+
+
+def test_incremental_load_from_archives_matches_parsed_feed(spark):
+    root = scratch_path(spark, "test-archives")
+    root = root[len("file:"):] if root.startswith("file:") else root
+    landed = write_zip_feed(f"{root}/landing", GOLDEN)
+    archives = spark.createDataFrame(landed, "archive string, period_key string, kind string, member string, landed_at timestamp_ntz")
+    from_files = jobs.incremental_load_from_archives(archives, f"{root}/landing", fresh_tables(spark, [stored_row(date(2021, 12, 31))]), ctx(), TODAY)
+    from_table = jobs.incremental_load(day_feed_frame(spark, GOLDEN), fresh_tables(spark, [stored_row(date(2021, 12, 31))]), ctx(), TODAY)
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
+    # A planned day without a landed archive fails the run.
+    with pytest.raises(Exception):
+        jobs.incremental_load_from_archives(archives.where("period_key = '20211231'"), f"{root}/landing", fresh_tables(spark, [stored_row(date(2021, 12, 31))]), ctx(), TODAY)
