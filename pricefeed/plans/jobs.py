@@ -27,7 +27,13 @@ from pyspark.sql import functions as F
 from pricefeed.functions import readings as R
 from pricefeed.operators.audit import target_dedup_latest
 from pricefeed.operators.cleaning import classify_readings
-from pricefeed.operators.daily import day_archive_totals, means_from_day_totals, means_from_year_totals, year_archive_totals
+from pricefeed.operators.daily import (
+    day_archive_totals,
+    exact_mean,
+    means_from_day_totals,
+    means_from_year_totals,
+    year_archive_totals,
+)
 from pricefeed.plans.store import CatalogTable, RunContext, append_events, ledger_event, stamp_lineage
 from pricefeed.plans.windows import catchup_window, year_range
 from pricefeed.sources.tables import TARGET_COLUMNS, flatten_feed
@@ -53,14 +59,19 @@ class LoadTables:
 
 
 def run_logged(
-    tables: LoadTables, ctx: RunContext, compute: Callable[[str], DataFrame], commit: str = "append"
+    tables: LoadTables,
+    ctx: RunContext,
+    compute: Callable[[str], DataFrame],
+    commit: str = "append",
+    summary: Callable[[], str | None] | None = None,
 ) -> DataFrame:
     """Run one load between its ledger events; returns the rows the run wrote.
 
     ``compute`` gets the run's folder (for intermediate tables) and returns
     the rows to write.  ``commit`` is ``append`` (add the rows) or ``merge``
     (replace stored rows of the same key, atomically).  On failure the ledger
-    gets a ``FAILED`` event and the error is raised again.
+    gets a ``FAILED`` event and the error is raised again.  ``summary``, if
+    given, supplies a note for the ``OK`` event's message column.
     """
     spark = tables.spark
     tables.target.ensure_namespace()
@@ -75,7 +86,8 @@ def run_logged(
             merge_into_target(tables.target, written)
         elif n:
             tables.target.append(written)
-        append_events(tables.ledger, [ledger_event(ctx, 1, "OK", datetime.now(), n)])
+        note = summary() if summary else None
+        append_events(tables.ledger, [ledger_event(ctx, 1, "OK", datetime.now(), n, note)])
         return written
     except Exception as ex:
         append_events(
@@ -202,6 +214,56 @@ def incremental_load_from_archives(
     return run_logged(tables, ctx, compute)
 
 
+QUARANTINED_REASONS = ("bad_maj", "bad_valeur")
+
+
+def incremental_load_quarantined(
+    stations: DataFrame, tables: LoadTables, ctx: RunContext, today: date, skip_existing: bool = False
+) -> DataFrame:
+    """The catch-up that sets malformed readings aside instead of failing the run.
+
+    Every reading of the window is classified and written once into the run
+    folder, partitioned into ``valid`` and ``quarantine`` tables.  Readings
+    with a malformed time or price stay in quarantine; the daily means are
+    computed from the usable same-day readings exactly as the strict load
+    does.  A missing or empty archive still fails the run.  The ``OK`` event
+    notes how many readings were quarantined.
+    """
+    quarantined = {"n": 0}
+
+    def compute(work_folder: str) -> DataFrame:
+        stored = tables.target.read()
+        days = catchup_days(stored, today)
+        readings = flatten_feed(stations.where(F.col("file_date").isin(days))) if days else None
+        if readings is None:
+            return stamp_lineage(tables.spark.createDataFrame([], "fuel_type string, date date, average_price double"), ctx)
+        classified = validate_and_quarantine(readings, f"{work_folder}/readings")
+        per_day = (
+            classified.groupBy("file_date")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isin(*QUARANTINED_REASONS)).alias("q"))
+            .collect()
+        )
+        found = {r["file_date"] for r in per_day if r["n"]}
+        missing = [d.isoformat() for d in days if d not in found]
+        if missing:
+            raise MissingPeriodError(f"daily archives missing or without readings: {', '.join(missing)}")
+        quarantined["n"] = sum(r["q"] for r in per_day)
+        ts = R.parse_timestamp()
+        usable = (
+            classified.where(F.col("reason").isin("ok", "no_value"))
+            .withColumn("_ts", ts)
+            .where(F.to_date("_ts") == F.col("file_date"))
+            .withColumn("price", R.in_euros(R.parse_price_text(), "_ts"))
+        )
+        means = exact_mean(usable, ["nom", "file_date"]).select(
+            F.col("nom").alias("fuel_type"), F.col("file_date").alias("date"), "average_price"
+        )
+        rows = stamp_lineage(means, ctx)
+        return without_stored_keys(rows, stored) if skip_existing else rows
+
+    return run_logged(tables, ctx, compute, summary=lambda: f"quarantined {quarantined['n']} readings")
+
+
 def backfill_load(
     year_readings: DataFrame,
     tables: LoadTables,

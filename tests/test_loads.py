@@ -193,3 +193,17 @@ def test_incremental_load_from_archives_matches_parsed_feed(spark):
     # A planned day without a landed archive fails the run.
     with pytest.raises(Exception):
         jobs.incremental_load_from_archives(archives.where("period_key = '20211231'"), f"{root}/landing", fresh_tables(spark, [stored_row(date(2021, 12, 31))]), ctx(), TODAY)
+
+
+def test_quarantined_load_sets_malformed_readings_aside(spark):
+    bad = GOLDEN + [
+        (date(2022, 1, 1), 9, "E10", "5", "2022-01-01T10:00:00", "1,573"),  # malformed price, invented
+        (date(2022, 1, 1), 9, "E10", "5", "junk", "1.600"),  # malformed time, invented
+    ]
+    tables = fresh_tables(spark, [stored_row(date(2021, 12, 31))])
+    c = ctx()
+    out = jobs.incremental_load_quarantined(day_feed_frame(spark, bad), tables, c, TODAY)
+    got = {(r["fuel_type"], r["date"]): r["average_price"] for r in out.collect()}
+    assert got == {("Gazole", date(2021, 12, 31)): 1.56, ("E10", date(2022, 1, 1)): 1.66, ("SP98", date(2022, 1, 1)): 1.562}
+    closing = events(tables, c.run_id)[-1]
+    assert (closing["status"], closing["nb_rows"], closing["error_message"]) == ("OK", 3, "quarantined 2 readings")
