@@ -3,12 +3,14 @@
 Every load follows the same plan:
 
 1. append a ``WIP`` event to the ledger;
-2. choose the periods (a few rows, collected to name what to read) and check
-   that each has readings, so a missing or empty archive fails the run;
-3. declare one lazy plan from the readings to the stamped daily prices;
-4. materialise it once into a run folder below the shared folder (this is
-   where malformed text fails the run, before anything reaches the target);
-5. append (or merge) those rows into the target table;
+2. choose the periods (a few rows, collected to name what to read);
+3. scan the periods' readings once, reducing them to per-archive totals that
+   are written to the run folder below the shared folder (malformed text
+   fails the run here, before anything reaches the target);
+4. check from those totals that every period has readings, so a missing or
+   empty archive fails the run, and finish the stamped daily prices;
+5. write the rows to the run folder, then append (or merge) them into the
+   target table;
 6. append an ``OK`` event with the row count, or ``FAILED`` with the error.
 
 The rows returned are read back from the run folder, so they are exactly the
@@ -97,24 +99,10 @@ def run_logged(
 
 
 def checked_day_prices(stations: DataFrame, days: list[date], work_folder: str) -> DataFrame:
-    """Daily means of the chosen days' archives, scanned once.
-
-    Readings are reduced to per-(archive day, fuel) totals, which are written
-    to ``work_folder``; the check that every chosen day has readings and the
-    final means both read that small table.  Fails on a missing or empty
-    archive, or on a malformed used reading.
-    """
-    spark = stations.sparkSession
+    """Daily means of the chosen days' archives (station rows), scanned once."""
     if not days:
-        return spark.createDataFrame([], "fuel_type string, date date, average_price double")
-    readings = flatten_feed(stations.where(F.col("file_date").isin(days)))
-    day_archive_totals(readings).write.mode("overwrite").parquet(f"{work_folder}/day_totals")
-    totals = spark.read.parquet(f"{work_folder}/day_totals")
-    found = {r["file_date"] for r in totals.groupBy("file_date").agg(F.sum("elements").alias("n")).where("n > 0").collect()}
-    missing = [d.isoformat() for d in days if d not in found]
-    if missing:
-        raise MissingPeriodError(f"daily archives missing or without readings: {', '.join(missing)}")
-    return means_from_day_totals(totals)
+        return stations.sparkSession.createDataFrame([], "fuel_type string, date date, average_price double")
+    return checked_reading_prices(flatten_feed(stations.where(F.col("file_date").isin(days))), days, work_folder)
 
 
 def checked_year_prices(year_readings: DataFrame, years: list[str], work_folder: str) -> DataFrame:
@@ -137,7 +125,13 @@ def prices_for_days(stations: DataFrame, days: list[date], ctx: RunContext, work
 
 
 def checked_reading_prices(readings: DataFrame, days: list[date], work_folder: str) -> DataFrame:
-    """Like :func:`checked_day_prices`, for flat raw readings (one row per ``prix`` element)."""
+    """Daily means of flat daily readings (one row per ``prix`` element), scanned once.
+
+    Readings are reduced to per-(archive day, fuel) totals, which are written
+    to ``work_folder``; the check that every chosen day has readings and the
+    final means both read that small table.  Fails on a missing or empty
+    archive, or on a malformed used reading.
+    """
     spark = readings.sparkSession
     day_archive_totals(readings).write.mode("overwrite").parquet(f"{work_folder}/day_totals")
     totals = spark.read.parquet(f"{work_folder}/day_totals")
