@@ -30,6 +30,11 @@ PRICE_DECIMALS = 3
 ATTRIBUTES = ("nom", "id", "maj", "valeur")
 
 
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal from a Python datetime, independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricefeed.functions.readings import ntz_literal
 from pricefeed.operators.daily import backfill_prices
 from pricefeed.operators.series import latest_per_key, stored_series
 from pricefeed.sources.tables import LEDGER_COLUMNS, TARGET_COLUMNS
@@ -78,7 +79,7 @@ def run_failure_summary(ledger: DataFrame) -> DataFrame:
 
 def orphan_runs(ledger: DataFrame, as_of: datetime) -> DataFrame:
     """Runs whose only events are WIP, started before ``as_of``, with their age in hours."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     runs = ledger.groupBy("run_id").agg(
         F.bool_and(F.col("status") == "WIP").alias("_open"),
         F.min("source_id").alias("source_id"),

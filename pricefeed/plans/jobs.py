@@ -283,7 +283,7 @@ def backfill_load(
 def close_orphaned_runs(ledger: CatalogTable, now: datetime, stale_age: timedelta) -> None:
     """Append a FAILED closing event ('abandoned') for every run that only ever opened."""
     events = ledger.read()
-    cutoff = F.lit(now - stale_age).cast("timestamp_ntz")
+    cutoff = R.ntz_literal(now - stale_age)
     runs = events.groupBy("run_id").agg(
         F.bool_and(F.col("status") == "WIP").alias("_open"),
         F.min("source_id").alias("source_id"),
@@ -296,7 +296,7 @@ def close_orphaned_runs(ledger: CatalogTable, now: datetime, stale_age: timedelt
         "source_id",
         "trigger_date_time",
         "start_date_time",
-        F.lit(now).cast("timestamp_ntz").alias("end_date_time"),
+        R.ntz_literal(now).alias("end_date_time"),
         F.lit("FAILED").alias("status"),
         F.lit(0).cast("bigint").alias("nb_rows"),
         F.lit("abandoned").alias("error_message"),

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricefeed.functions.readings import ntz_literal
 from pricefeed.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA, TARGET_COLUMNS, TARGET_SCHEMA
 
 EPOCH = datetime(1970, 1, 1)
@@ -56,9 +57,6 @@ class CatalogTable:
             return self.spark.table(self.name)
         return self.spark.createDataFrame([], self.schema)
 
-    def _columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
-
     def _conform(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
@@ -148,6 +146,6 @@ def stamp_lineage(prices: DataFrame, ctx: RunContext) -> DataFrame:
         "date",
         "average_price",
         F.lit(ctx.source_id).cast("bigint").alias("source_id"),
-        F.lit(ctx.trigger_date_time).cast("timestamp_ntz").alias("trigger_date_time"),
-        F.lit(ctx.start_date_time).cast("timestamp_ntz").alias("execution_date_time"),
+        ntz_literal(ctx.trigger_date_time).alias("trigger_date_time"),
+        ntz_literal(ctx.start_date_time).alias("execution_date_time"),
     ).select(*TARGET_COLUMNS)
