@@ -280,6 +280,40 @@ def backfill_load(
     return run_logged(tables, ctx, compute)
 
 
+def backfill_load_from_archives(
+    archives: DataFrame,
+    landing_dir: str,
+    tables: LoadTables,
+    ctx: RunContext,
+    start_year: int,
+    end_year: int,
+    skip_existing: bool = False,
+) -> DataFrame:
+    """The backfill from raw files: unpack the years' ZIPs, read their XML once, load.
+
+    Each annual document is parsed by one task and landed as Parquet in the
+    run folder; the totals, checks and means then run on that table exactly
+    as :func:`backfill_load` does on parsed readings.
+    """
+    from pricefeed.sources.archives import ArchiveError, unpack_archives
+    from pricefeed.sources.xml_feed import land_feed_readings
+
+    def compute(work_folder: str) -> DataFrame:
+        years = [r["period_key"] for r in year_range(tables.spark, start_year, end_year).collect()]
+        if not years:
+            return stamp_lineage(tables.spark.createDataFrame([], "fuel_type string, date date, average_price double"), ctx)
+        unpacked = unpack_archives(archives, landing_dir, f"{work_folder}/staging", years).collect()
+        rejected = sorted(r["archive"] for r in unpacked if r["status"] != "ok")
+        if rejected:
+            raise ArchiveError(f"archives with unsafe member names: {', '.join(rejected)}")
+        documents = [f"{work_folder}/staging/{r['member']}" for r in unpacked]
+        readings = land_feed_readings(tables.spark, documents, f"{work_folder}/readings", partition_by="period_key")
+        rows = stamp_lineage(checked_year_prices(readings, years, work_folder), ctx)
+        return without_stored_keys(rows, tables.target.read()) if skip_existing else rows
+
+    return run_logged(tables, ctx, compute)
+
+
 def close_orphaned_runs(ledger: CatalogTable, now: datetime, stale_age: timedelta) -> None:
     """Append a FAILED closing event ('abandoned') for every run that only ever opened."""
     events = ledger.read()

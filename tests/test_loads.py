@@ -207,3 +207,35 @@ def test_quarantined_load_sets_malformed_readings_aside(spark):
     assert got == {("Gazole", date(2021, 12, 31)): 1.56, ("E10", date(2022, 1, 1)): 1.66, ("SP98", date(2022, 1, 1)): 1.562}
     closing = events(tables, c.run_id)[-1]
     assert (closing["status"], closing["nb_rows"], closing["error_message"]) == ("OK", 3, "quarantined 2 readings")
+
+
+def test_backfill_from_archives_matches_parsed_readings(spark):
+    import io
+    import os
+    import zipfile
+    from xml.sax.saxutils import quoteattr
+
+    root = scratch_path(spark, "test-year-archives")
+    root = root[len("file:"):] if root.startswith("file:") else root
+    os.makedirs(f"{root}/landing", exist_ok=True)
+    landed = []
+    for year in ("2021", "2022"):
+        rows = [r for r in GOLDEN if str(r[0].year) == year]
+        parts = ["<feed>"]
+        for station in sorted({r[1] for r in rows}):
+            parts.append(f'<station id="{station}">')
+            for _, st, nom, id_, maj, val in [r for r in rows if r[1] == station]:
+                attrs = "".join(f" {n}={quoteattr(v)}" for n, v in (("nom", nom), ("id", id_), ("maj", maj), ("valeur", val)) if v is not None)
+                parts.append(f"<prix{attrs}/>")
+            parts.append("</station>")
+        parts.append("</feed>")
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as zf:
+            zf.writestr(f"fuel_year_{year}.xml", "".join(parts))
+        with open(f"{root}/landing/fuel_year_{year}.zip", "wb") as f:
+            f.write(buf.getvalue())
+        landed.append((f"fuel_year_{year}.zip", year, "year", f"fuel_year_{year}.xml", datetime(2023, 1, 2)))
+    archives = spark.createDataFrame(landed, "archive string, period_key string, kind string, member string, landed_at timestamp_ntz")
+    from_files = jobs.backfill_load_from_archives(archives, f"{root}/landing", fresh_tables(spark), ctx(), 2021, 2022)
+    from_table = jobs.backfill_load(year_readings_frame(spark, GOLDEN), fresh_tables(spark), ctx(), 2021, 2022)
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
