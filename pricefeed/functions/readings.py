@@ -27,9 +27,6 @@ UNIT_DIVISOR = 1000.0
 # Daily means are published with this many decimals, rounded half to even.
 PRICE_DECIMALS = 3
 
-ATTRIBUTES = ("nom", "id", "maj", "valeur")
-
-
 def ntz_literal(value) -> Column:
     """A zone-free timestamp literal from a Python datetime, independent of any time zone setting."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -143,12 +140,6 @@ def rounded_mean_of_millionths(total: str, count: str, decimals: int = PRICE_DEC
     return F.when(F.col(count) > 0, rounded.cast("double") / F.lit(float(10**decimals)))
 
 
-def round_half_even(x, decimals: int = PRICE_DECIMALS) -> Column:
-    """Round a double half to even, the way a scaled ``rint`` does."""
-    scale = float(10**decimals)
-    return F.rint(col(x) * F.lit(scale)) / F.lit(scale)
-
-
 def period_key_of_day(day) -> Column:
     return F.date_format(col(day), "yyyyMMdd")
 

@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from pricefeed.functions import readings as R
 from pricefeed.operators.cleaning import price_readings, same_day
 
-MAIN_FUELS = ("Gazole", "SP95", "SP98", "E10", "E85", "GPLc")
-
-
 def year_archive_totals(year_readings: DataFrame, **unit) -> DataFrame:
     """One pass over annual readings: per (archive, exact fuel name, day) the row count and sums.
 

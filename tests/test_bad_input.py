@@ -71,3 +71,4 @@ def test_validation_reasons_in_order(spark):
     feed = day_feed_frame(spark, [(D, i, *r) for i, r in enumerate(rows)])
     got = [r["reason"] for r in cleaning.classify_readings(flatten_feed(feed)).orderBy("station_id").collect()]
     assert got == ["incomplete", "empty_maj", "bad_maj", "bad_valeur", "no_value", "stale", "ok"]
+    assert tuple(got) == cleaning.VALIDATION_REASONS
