@@ -162,12 +162,8 @@ ROBUST_SCHEMA = T.StructType(
 )
 
 
-def _trim_partition(batches, k: float):
-    """Trim every (fuel, day) histogram of one partition at once, vectorised over groups."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
+def _trim_groups(pdf: pd.DataFrame, k: float) -> pd.DataFrame:
+    """Trim every (fuel, day) histogram in ``pdf`` at once, vectorised over groups."""
     g, keys = pd.factorize(pd.MultiIndex.from_arrays([pdf["nom"], pdf["day"]]))
     n_groups = len(keys)
     price = pdf["price"].to_numpy(dtype="float64")
@@ -191,7 +187,7 @@ def _trim_partition(batches, k: float):
         keep &= ~drop
         done |= finished
     total = np.bincount(g, weights=copies, minlength=n_groups)
-    yield pd.DataFrame(
+    return pd.DataFrame(
         {
             "fuel_type": keys.get_level_values(0),
             "date": keys.get_level_values(1),
@@ -203,6 +199,25 @@ def _trim_partition(batches, k: float):
     )
 
 
+def _trim_partition(batches, k: float):
+    """Stream a partition sorted by group: trim the groups a batch completes, carry the last one on.
+
+    Memory holds one Arrow batch plus the rows of one unfinished group.
+    """
+    carry = None
+    for batch in batches:
+        if carry is not None:
+            batch = pd.concat([carry, batch], ignore_index=True)
+        if batch.empty:
+            continue
+        last = (batch["nom"] == batch["nom"].iat[-1]) & (batch["day"] == batch["day"].iat[-1])
+        complete, carry = batch[~last], batch[last]
+        if len(complete):
+            yield _trim_groups(complete, k)
+    if carry is not None and len(carry):
+        yield _trim_groups(carry, k)
+
+
 def robust_daily_mean(year_readings: DataFrame, k: float = 3.0) -> DataFrame:
     """Per fuel and day, the mean left after repeatedly discarding readings beyond k standard deviations.
 
@@ -211,12 +226,13 @@ def robust_daily_mean(year_readings: DataFrame, k: float = 3.0) -> DataFrame:
     Readings are first reduced on the JVM side to a histogram of (price,
     copies) per group, combined map-side, so a group's size is its number of
     distinct prices, not its number of readings.  The histograms are then
-    hash-partitioned by group and every partition is trimmed in one vectorised
-    pass over all of its groups.
+    hash-partitioned by group, sorted within each partition, and trimmed in
+    vectorised passes over whole groups as the partition streams by.
     """
     priced = price_readings(year_readings, strict=True, keep_no_value=False)
     hist = priced.groupBy("nom", "day", "price").agg(F.count(F.lit(1)).alias("copies"))
-    return hist.repartition("nom", "day").mapInPandas(lambda it: _trim_partition(it, k), ROBUST_SCHEMA)
+    grouped = hist.repartition("nom", "day").sortWithinPartitions("nom", "day")
+    return grouped.mapInPandas(lambda it: _trim_partition(it, k), ROBUST_SCHEMA)
 
 
 def heavy_hitter_stations(year_readings: DataFrame, top: int = 20, min_share: float = 0.005) -> DataFrame:

@@ -105,3 +105,14 @@ def test_robust_mean_with_an_outlier(spark):
     got = robust_daily_mean(year_readings_frame(spark, rows)).collect()[0]
     assert got["kept"] == 19 and got["dropped"] == 1 and got["rounds"] == 2
     assert math.isclose(got["robust_mean"], 1.709, rel_tol=1e-12)
+
+
+def test_robust_mean_with_groups_split_across_batches(spark):
+    folder = data_folder("sf0.001")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        small = batch.robust_daily_mean(spark, folder).toPandas().set_index(["fuel_type", "date"]).sort_index()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    whole = batch.robust_daily_mean(spark, folder).toPandas().set_index(["fuel_type", "date"]).sort_index()
+    assert small.equals(whole)
