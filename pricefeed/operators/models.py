@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pricefeed.operators.cleaning import price_readings
 from pricefeed.operators.daily import exact_median
 from pricefeed.operators.series import stored_series
+from pricefeed.session import shared_folder
 
-# Robust spread of a normal distribution: 1.4826 * median absolute deviation.
-MAD_TO_SIGMA = 1.4826
+# A normal distribution's interquartile range is 1.349 standard deviations.
+IQR_TO_SIGMA = 1.349
 
 
 def price_forecast(target: DataFrame, horizon: int = 7, window: int = 28) -> DataFrame:
@@ -64,35 +65,51 @@ def reading_anomaly_scores(
 
     The model learns, from archives before ``score_from``, each (station,
     fuel)'s typical log-ratio of its price to the national median of that fuel
-    and day, and the robust spread of that ratio (median absolute deviation,
-    floored at ``min_spread``).  Stations or fuels without history fall back
-    to the fuel's overall profile.  A reading's ``score`` is its distance
-    from the expected price in robust standard deviations; ``suspect`` marks
-    scores above ``threshold``, such as a price typed in the wrong unit.
+    and day (the median of that ratio) and its robust spread (interquartile
+    range / 1.349, floored at ``min_spread``).  Stations without history fall
+    back to the fuel's profile.  A reading's ``score`` is its distance from
+    the expected price in robust standard deviations; ``suspect`` marks scores
+    above ``threshold``, such as a price typed in the wrong unit.
+
+    The readings are parsed and joined with the daily medians once; that
+    table is checkpointed to the shared folder and read by both the fit and
+    the scoring.  Station and fuel profiles come out of one ``rollup``
+    aggregation of mergeable quantile sketches.
     """
+    shared_folder(year_readings.sparkSession)  # checkpoints go to the shared folder
     priced = price_readings(year_readings, strict=False, keep_no_value=False).where(F.col("price") > 0)
     day_median = exact_median(priced, ["nom", "day"]).select("nom", "day", F.col("median").alias("day_median"))
-    rel = priced.join(day_median, ["nom", "day"]).withColumn("rel", F.log(F.col("price") / F.col("day_median")))
-    history = rel.where(F.col("period_key") < score_from)
-
-    def profile(keys: list[str], prefix: str) -> DataFrame:
-        center = history.groupBy(*keys).agg(F.percentile_approx("rel", 0.5, 10_000).alias(f"{prefix}_center"))
-        spread = (
-            history.join(center, keys)
-            .groupBy(*keys)
-            .agg(F.percentile_approx(F.abs(F.col("rel") - F.col(f"{prefix}_center")), 0.5, 10_000).alias(f"{prefix}_mad"))
+    rel = (
+        priced.join(day_median, ["nom", "day"])
+        .select("period_key", "station_id", "nom", "ts", "price", "day_median", F.log(F.col("price") / F.col("day_median")).alias("rel"))
+        .checkpoint()
+    )
+    quartiles = F.percentile_approx("rel", [0.25, 0.5, 0.75], 10_000)
+    profiles = (
+        rel.where(F.col("period_key") < score_from)
+        .rollup("nom", "station_id")
+        .agg(quartiles.alias("_q"), F.grouping_id().alias("_level"))
+        .select(
+            "nom",
+            "station_id",
+            "_level",
+            F.col("_q")[1].alias("center"),
+            ((F.col("_q")[2] - F.col("_q")[0]) / F.lit(IQR_TO_SIGMA)).alias("spread"),
         )
-        return center.join(spread, keys)
-
-    station = profile(["station_id", "nom"], "station")
-    fuel = profile(["nom"], "fuel")
+    )
+    station = profiles.where(F.col("_level") == 0).select(
+        "nom", "station_id", F.col("center").alias("station_center"), F.col("spread").alias("station_spread")
+    )
+    fuel = profiles.where(F.col("_level") == 1).select(
+        "nom", F.col("center").alias("fuel_center"), F.col("spread").alias("fuel_spread")
+    )
     scored = (
         rel.where(F.col("period_key") >= score_from)
         .join(station, ["station_id", "nom"], "left")
         .join(fuel, ["nom"], "left")
     )
     center = F.coalesce("station_center", "fuel_center", F.lit(0.0))
-    spread = F.greatest(F.coalesce("station_mad", "fuel_mad", F.lit(0.0)) * F.lit(MAD_TO_SIGMA), F.lit(min_spread))
+    spread = F.greatest(F.coalesce("station_spread", "fuel_spread", F.lit(0.0)), F.lit(min_spread))
     score = F.abs(F.col("rel") - center) / spread
     return scored.select(
         "period_key",
