@@ -190,11 +190,11 @@ def daily_median_exact(year_readings: DataFrame) -> DataFrame:
     )
 
 
-def daily_quantiles_approx(year_readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def daily_quantiles_approx(year_readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles per fuel and day, with an exact count.
 
-    A mergeable quantile sketch per group: rank error is at most n / accuracy,
-    whatever the group's size, in fixed memory.
+    A mergeable quantile sketch per group: rank error is at most n / accuracy
+    (0.1% of the group by default), whatever the group's size, in fixed memory.
     """
     priced = price_readings(year_readings, strict=True, keep_no_value=False)
     q = F.percentile_approx("price", [0.1, 0.5, 0.9], accuracy)
