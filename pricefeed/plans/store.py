@@ -11,7 +11,7 @@ either the old or the new contents, never a mix.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,7 @@ class CatalogTable:
     schema: T.StructType
     fmt: str = "parquet"
     namespace_location: str | None = None
+    made_versions: list[str] = field(default_factory=list, repr=False)
 
     def ensure_namespace(self) -> None:
         """Create the table's namespace if it is missing."""
@@ -69,8 +70,14 @@ class CatalogTable:
         else:
             writer.option("path", self._new_version()).saveAsTable(self.name)
 
-    def replace(self, df: DataFrame) -> None:
-        """Replace the contents atomically: write a new version, then repoint the table."""
+    def replace(self, df: DataFrame, keep_versions: int | None = None) -> None:
+        """Replace the contents atomically: write a new version, then repoint the table.
+
+        With ``keep_versions``, versions this object wrote earlier in the same
+        run are deleted once more than that many newer ones exist, so readers
+        still scanning a recent version are not cut off.  Versions written by
+        anyone else are never touched.
+        """
         self.ensure_namespace()
         location = self._new_version()
         self._conform(df).write.format(self.fmt).mode("overwrite").save(location)
@@ -79,9 +86,19 @@ class CatalogTable:
             self.spark.catalog.refreshTable(self.name)
         else:
             self.spark.catalog.createTable(self.name, path=location, source=self.fmt, schema=self.schema)
+        if keep_versions is not None:
+            while len(self.made_versions) > keep_versions:
+                self._delete(self.made_versions.pop(0))
 
     def _new_version(self) -> str:
-        return f"{self.root.rstrip('/')}/v-{uuid.uuid4().hex}"
+        location = f"{self.root.rstrip('/')}/v-{uuid.uuid4().hex}"
+        self.made_versions.append(location)
+        return location
+
+    def _delete(self, location: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def target_table(spark: SparkSession, name: str, root: str, **kw) -> CatalogTable:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricefeed.functions import readings as R
@@ -93,7 +94,8 @@ def start_station_latest(
     the earliest archive that held the chosen reading, so a stale copy
     arriving later never replaces a newer one.  The running maximum lives in
     the stream's state store; each trigger's updated keys replace their rows
-    in the table in one atomic swap, which makes a replayed trigger harmless.
+    in the table in one atomic swap, which makes a replayed trigger harmless;
+    only the three newest versions this run wrote are kept.
     """
     priced = price_readings(flatten_feed(archive_stream(spark, landing_dir, files_per_trigger)), strict=False, keep_no_value=False)
     best = priced.groupBy("station_id", "nom").agg(
@@ -109,16 +111,31 @@ def start_station_latest(
             F.date_from_unix_date(-F.col("best.first_archive")).alias("seen_in"),
         )
         kept = state_table.read().join(updates.select("station_id", "fuel_type"), ["station_id", "fuel_type"], "left_anti")
-        state_table.replace(kept.unionByName(updates))
+        state_table.replace(kept.unionByName(updates), keep_versions=3)
 
     writer = best.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
 
 
+EVENT_TIME_SCHEMA = T.StructType(
+    [
+        T.StructField("fuel_type", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("average_price", T.DoubleType()),
+        T.StructField("readings", T.LongType()),
+    ]
+)
+
+
+def event_time_table(spark: SparkSession, name: str, root: str, **kw) -> CatalogTable:
+    """A table for :func:`start_event_time_prices`: fuel_type, date, average_price, readings."""
+    return CatalogTable(spark, name, root, EVENT_TIME_SCHEMA, **kw)
+
+
 def start_event_time_prices(
     spark: SparkSession,
     landing_dir: str,
-    output_dir: str,
+    output_table: CatalogTable,
     late_dir: str,
     checkpoint_dir: str,
     lateness_days: int = 2,
@@ -133,8 +150,10 @@ def start_event_time_prices(
     keyed on the reading time with a watermark of ``lateness_days + 2`` days
     behind the newest reading time: archives arrive in day order, so no
     accepted copy can be older than that, and older keys are dropped.  The
-    per-(fuel, day) totals are small and rewritten whole after each trigger.
-    Readings that arrive too late are counted per archive in ``late_dir``.
+    per-(fuel, day) totals are small and swapped into ``output_table`` whole
+    and atomically after each trigger (the three newest versions this run
+    wrote are kept).  Readings that arrive too late are counted per archive
+    in ``late_dir``.
     """
     valid = price_readings(flatten_feed(archive_stream(spark, landing_dir, files_per_trigger)), strict=False, keep_no_value=True)
     accepted = F.col("file_date") <= F.date_add(F.col("day"), lateness_days)
@@ -161,13 +180,16 @@ def start_event_time_prices(
         F.sum(m).alias("_sum"), F.count(m).alias("_valued"), F.count(F.lit(1)).alias("readings")
     )
 
-    def overwrite(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            F.col("nom").alias("fuel_type"),
-            F.col("day").alias("date"),
-            R.rounded_mean_of_millionths("_sum", "_valued").alias("average_price"),
-            "readings",
-        ).write.mode("overwrite").parquet(output_dir)
+    def swap_in(batch: DataFrame, batch_id: int) -> None:
+        output_table.replace(
+            batch.select(
+                F.col("nom").alias("fuel_type"),
+                F.col("day").alias("date"),
+                R.rounded_mean_of_millionths("_sum", "_valued").alias("average_price"),
+                "readings",
+            ),
+            keep_versions=3,
+        )
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(overwrite).option("checkpointLocation", f"{checkpoint_dir}/prices")
+    writer = totals.writeStream.outputMode("complete").foreachBatch(swap_in).option("checkpointLocation", f"{checkpoint_dir}/prices")
     return _trigger(writer, available_now).start(), late_query

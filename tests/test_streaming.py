@@ -93,11 +93,14 @@ def test_station_latest_ignores_stale_copies_and_restarts(spark):
     land(spark, rows, f"{root}/landing", d[:2], 0)
     feed_stream.start_station_latest(spark, f"{root}/landing", state, f"{root}/ck").awaitTermination()
     land(spark, rows, f"{root}/landing", d[2:], 2)
+    land(spark, [(d[2] + timedelta(days=i), 7, "E85", "3", f"{d[2] + timedelta(days=i)}T08:00:00", "0.900") for i in range(1, 4)],
+         f"{root}/landing", [d[2] + timedelta(days=i) for i in range(1, 4)], 3)
     feed_stream.start_station_latest(spark, f"{root}/landing", state, f"{root}/ck").awaitTermination()
     got = [tuple(r) for r in state.read().collect()]
+    assert len([d for d in os.listdir(f"{root}/state") if d.startswith("v-")]) <= 3
     from datetime import datetime
 
-    assert got == [(1, "E10", datetime(2022, 1, 11, 8), 1.71, d[1])]
+    assert [g for g in got if g[0] == 1] == [(1, "E10", datetime(2022, 1, 11, 8), 1.71, d[1])]
 
 
 def test_event_time_counts_each_reading_once_and_drops_late_ones(spark):
@@ -111,9 +114,10 @@ def test_event_time_counts_each_reading_once_and_drops_late_ones(spark):
         (d[4], 1, "E10", "5", "2022-01-14T08:00:00", "nan"),
     ]
     land(spark, rows, f"{root}/landing", d, 0)
-    prices, late = feed_stream.start_event_time_prices(spark, f"{root}/landing", f"{root}/out", f"{root}/late", f"{root}/ck")
+    table = feed_stream.event_time_table(spark, f"event_time_{os.path.basename(root)}", f"{root}/out")
+    prices, late = feed_stream.start_event_time_prices(spark, f"{root}/landing", table, f"{root}/late", f"{root}/ck")
     prices.awaitTermination()
     late.awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
+    got = sorted(tuple(r) for r in table.read().collect())
     assert got == [("E10", date(2022, 1, 10), 1.75, 2), ("E10", date(2022, 1, 14), None, 1)]
     assert [tuple(r) for r in spark.read.parquet(f"{root}/late").collect()] == [(d[3], 1)]
