@@ -288,12 +288,14 @@ def backfill_load_from_archives(
     start_year: int,
     end_year: int,
     skip_existing: bool = False,
+    split_bytes: int | None = 64 << 20,
 ) -> DataFrame:
     """The backfill from raw files: unpack the years' ZIPs, read their XML once, load.
 
-    Each annual document is parsed by one task and landed as Parquet in the
-    run folder; the totals, checks and means then run on that table exactly
-    as :func:`backfill_load` does on parsed readings.
+    Annual documents are large, so they are unpacked in parts of about
+    ``split_bytes`` cut at station boundaries and parsed in parallel, then
+    landed as Parquet in the run folder; the totals, checks and means run on
+    that table exactly as :func:`backfill_load` does on parsed readings.
     """
     from pricefeed.sources.archives import ArchiveError, unpack_archives
     from pricefeed.sources.xml_feed import land_feed_readings
@@ -302,12 +304,15 @@ def backfill_load_from_archives(
         years = [r["period_key"] for r in year_range(tables.spark, start_year, end_year).collect()]
         if not years:
             return stamp_lineage(tables.spark.createDataFrame([], "fuel_type string, date date, average_price double"), ctx)
-        unpacked = unpack_archives(archives, landing_dir, f"{work_folder}/staging", years).collect()
+        staging = f"{work_folder}/staging"
+        unpacked = unpack_archives(archives, landing_dir, staging, years, split_bytes=split_bytes).collect()
         rejected = sorted(r["archive"] for r in unpacked if r["status"] != "ok")
         if rejected:
             raise ArchiveError(f"archives with unsafe member names: {', '.join(rejected)}")
-        documents = [f"{work_folder}/staging/{r['member']}" for r in unpacked]
-        readings = land_feed_readings(tables.spark, documents, f"{work_folder}/readings", partition_by="period_key")
+        documents = [staging] if split_bytes else [f"{staging}/{r['member']}" for r in unpacked]
+        readings = land_feed_readings(
+            tables.spark, documents, f"{work_folder}/readings", partition_by="period_key", expected_keys=years
+        )
         rows = stamp_lineage(checked_year_prices(readings, years, work_folder), ctx)
         return without_stored_keys(rows, tables.target.read()) if skip_existing else rows
 

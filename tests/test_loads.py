@@ -209,7 +209,8 @@ def test_quarantined_load_sets_malformed_readings_aside(spark):
     assert (closing["status"], closing["nb_rows"], closing["error_message"]) == ("OK", 3, "quarantined 2 readings")
 
 
-def test_backfill_from_archives_matches_parsed_readings(spark):
+@pytest.mark.parametrize("split_bytes", [None, 200])
+def test_backfill_from_archives_matches_parsed_readings(spark, split_bytes):
     import io
     import os
     import zipfile
@@ -236,6 +237,8 @@ def test_backfill_from_archives_matches_parsed_readings(spark):
             f.write(buf.getvalue())
         landed.append((f"fuel_year_{year}.zip", year, "year", f"fuel_year_{year}.xml", datetime(2023, 1, 2)))
     archives = spark.createDataFrame(landed, "archive string, period_key string, kind string, member string, landed_at timestamp_ntz")
-    from_files = jobs.backfill_load_from_archives(archives, f"{root}/landing", fresh_tables(spark), ctx(), 2021, 2022)
+    from_files = jobs.backfill_load_from_archives(
+        archives, f"{root}/landing", fresh_tables(spark), ctx(), 2021, 2022, split_bytes=split_bytes
+    )
     from_table = jobs.backfill_load(year_readings_frame(spark, GOLDEN), fresh_tables(spark), ctx(), 2021, 2022)
     assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
