@@ -71,18 +71,21 @@ def station_price_changes(year_readings: DataFrame) -> DataFrame:
 def station_update_frequency(year_readings: DataFrame) -> DataFrame:
     """Readings, active days, share of all readings and busyness rank per station.
 
-    The share and ranking windows run over the per-station table (one row per
-    station), never over the readings.
+    The total is a scalar subquery over the per-station counts, which reuses
+    their shuffle.  The dense rank is the position of a station's count among
+    the distinct counts, so the ordered window sees one row per distinct
+    count, not one per station or reading.
     """
     per = year_readings.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.countDistinct(F.when(F.col("maj").isNotNull(), F.substring("maj", 1, 10))).alias("active_days"),
     )
-    everything = Window.partitionBy()
-    total = F.sum("readings").over(everything)
-    rank = F.dense_rank().over(everything.orderBy(F.desc("readings")))
-    return per.select(
-        "station_id", "readings", "active_days", (F.col("readings") / total).alias("share"), rank.cast("int").alias("rank")
+    total = per.agg(F.sum("readings")).scalar()
+    ranks = per.select("readings").distinct().withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.desc("readings"))).cast("int")
+    )
+    return per.join(ranks, "readings").select(
+        "station_id", "readings", "active_days", (F.col("readings") / total).alias("share"), "rank"
     )
 
 
@@ -240,14 +243,14 @@ def heavy_hitter_stations(year_readings: DataFrame, top: int = 20, min_share: fl
 
     Counts per station are combined map-side in the single pass over the
     readings; the station table is tiny next to the feed, so the counts are
-    exact rather than sketched.
+    exact rather than sketched.  The total comes from a scalar subquery that
+    reuses the per-station shuffle, and the top rows from a distributed
+    top-k.
     """
     per = year_readings.groupBy("station_id").agg(F.count(F.lit(1)).alias("est_readings"))
-    total = F.sum("est_readings").over(Window.partitionBy())
+    total = per.agg(F.sum("est_readings")).scalar()
     return (
-        per.withColumn("_total", total)
-        .where(F.col("est_readings") >= F.lit(min_share) * F.col("_total"))
+        per.where(F.col("est_readings") >= F.lit(min_share) * total)
         .orderBy(F.desc("est_readings"), "station_id")
         .limit(top)
-        .select("station_id", "est_readings")
     )
