@@ -176,6 +176,7 @@ def incremental_load_from_archives(
     ctx: RunContext,
     today: date,
     skip_existing: bool = False,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """The catch-up from raw files: plan the days, unpack their ZIPs, read the XML, load.
 
@@ -185,7 +186,8 @@ def incremental_load_from_archives(
     there, checked and aggregated, then appended like :func:`incremental_load`.
     A day without a landed archive, an archive that cannot be read, a member
     rejected as unsafe, malformed XML or text, or a day without readings fails
-    the run.
+    the run.  Daily documents are usually small; ``split_bytes`` cuts larger
+    ones into parts parsed in parallel, as the backfill from archives does.
     """
     from pricefeed.sources.archives import ArchiveError, unpack_archives
     from pricefeed.sources.xml_feed import land_feed_readings
@@ -196,12 +198,13 @@ def incremental_load_from_archives(
         if not days:
             return stamp_lineage(tables.spark.createDataFrame([], "fuel_type string, date date, average_price double"), ctx)
         keys = [d.strftime("%Y%m%d") for d in days]
-        unpacked = unpack_archives(archives, landing_dir, f"{work_folder}/staging", keys).collect()
+        staging = f"{work_folder}/staging"
+        unpacked = unpack_archives(archives, landing_dir, staging, keys, split_bytes=split_bytes).collect()
         rejected = sorted(r["archive"] for r in unpacked if r["status"] != "ok")
         if rejected:
             raise ArchiveError(f"archives with unsafe member names: {', '.join(rejected)}")
-        documents = [f"{work_folder}/staging/{r['member']}" for r in unpacked]
-        readings = land_feed_readings(tables.spark, documents, f"{work_folder}/readings")
+        documents = [staging] if split_bytes else [f"{staging}/{r['member']}" for r in unpacked]
+        readings = land_feed_readings(tables.spark, documents, f"{work_folder}/readings", expected_keys=keys)
         rows = stamp_lineage(checked_reading_prices(readings, days, work_folder), ctx)
         return without_stored_keys(rows, stored) if skip_existing else rows
 

@@ -182,12 +182,15 @@ def write_zip_feed(root, readings):
     return landed
 
 
-def test_incremental_load_from_archives_matches_parsed_feed(spark):
+@pytest.mark.parametrize("split_bytes", [None, 150])
+def test_incremental_load_from_archives_matches_parsed_feed(spark, split_bytes):
     root = scratch_path(spark, "test-archives")
     root = root[len("file:"):] if root.startswith("file:") else root
     landed = write_zip_feed(f"{root}/landing", GOLDEN)
     archives = spark.createDataFrame(landed, "archive string, period_key string, kind string, member string, landed_at timestamp_ntz")
-    from_files = jobs.incremental_load_from_archives(archives, f"{root}/landing", fresh_tables(spark, [stored_row(date(2021, 12, 31))]), ctx(), TODAY)
+    from_files = jobs.incremental_load_from_archives(
+        archives, f"{root}/landing", fresh_tables(spark, [stored_row(date(2021, 12, 31))]), ctx(), TODAY, split_bytes=split_bytes
+    )
     from_table = jobs.incremental_load(day_feed_frame(spark, GOLDEN), fresh_tables(spark, [stored_row(date(2021, 12, 31))]), ctx(), TODAY)
     assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
     # A planned day without a landed archive fails the run.
