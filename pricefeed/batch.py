@@ -222,6 +222,11 @@ def stored_vs_recomputed(spark: SparkSession, folder: str) -> DataFrame:
     return audit.stored_vs_recomputed(S.daily_prices(spark, folder), S.year_readings(spark, folder))
 
 
+def ledger_run_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days no successful run covered inside each source's stored span, with the failed runs around them."""
+    return audit.ledger_run_gaps(S.run_ledger(spark, folder), S.daily_prices(spark, folder))
+
+
 def run_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's event with the highest seq: what in-place log updates would leave."""
     return audit.run_state(S.run_ledger(spark, folder))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefeed.functions.readings import ntz_literal
@@ -130,3 +130,38 @@ def stored_vs_recomputed(target: DataFrame, year_readings: DataFrame) -> DataFra
         "recomputed_price",
         (F.col("stored_price") - F.col("recomputed_price")).alias("diff"),
     )
+
+
+def ledger_run_gaps(ledger: DataFrame, target: DataFrame) -> DataFrame:
+    """Days inside each source's stored span that no successful run covered, with the failures around them.
+
+    A day is covered when the target holds a row of that source written by a
+    run whose current state is ``OK`` (rows are matched to runs by source and
+    run start).  For every uncovered day between the first and last covered
+    day, ``gap_start`` and ``gap_end`` are the covered days around the gap and
+    ``failed_runs`` counts the source's runs that started after ``gap_start``
+    and no later than ``gap_end`` and did not end ``OK`` (failed or never
+    closed).  Everything is an aggregate over the small target and ledger.
+    """
+    runs = run_state(ledger)
+    ok = runs.where(F.col("status") == "OK").select("source_id", F.col("start_date_time").alias("execution_date_time"))
+    covered = target.join(ok, ["source_id", "execution_date_time"], "left_semi").select("source_id", "date").distinct()
+    nxt = F.lead("date").over(Window.partitionBy("source_id").orderBy("date"))
+    gaps = (
+        covered.withColumn("gap_end", nxt)
+        .where(F.datediff("gap_end", "date") > 1)
+        .select("source_id", F.col("date").alias("gap_start"), "gap_end")
+    )
+    failures = runs.where(F.col("status") != "OK").select("source_id", F.to_date("start_date_time").alias("_started"))
+    counted = (
+        gaps.join(failures, "source_id", "left")
+        .groupBy("source_id", "gap_start", "gap_end")
+        .agg(F.count_if((F.col("_started") > F.col("gap_start")) & (F.col("_started") <= F.col("gap_end"))).alias("failed_runs"))
+    )
+    return counted.select(
+        "source_id",
+        F.explode(F.sequence(F.date_add("gap_start", 1), F.date_sub("gap_end", 1))).alias("missing_date"),
+        "gap_start",
+        "gap_end",
+        "failed_runs",
+    )
