@@ -9,6 +9,7 @@ a feed whose daily archives run from December 2021 to February 2022.
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from pricefeed.plans.store import RunContext, stamp_lineage
 from pricefeed.session import scratch_path
 from pricefeed.sources import tables as S
 
+log = logging.getLogger(__name__)
+
 # Defaults: the catch-up runs on the morning after the last daily archive.
 TODAY = date(2022, 3, 1)
 AS_OF = datetime(2022, 3, 1, 0, 0, 0)
@@ -71,7 +74,8 @@ def raw_readings_landing(spark: SparkSession, folder: str, output: str | None =
 def typed_year_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Type and de-duplicate the annual readings into a year-partitioned table."""
     output = output or scratch_path(spark, "typed_year_store")
-    table, _ = jobs.typed_year_store(S.year_readings(spark, folder), output)
+    table, left_out = jobs.typed_year_store(S.year_readings(spark, folder), output)
+    log.info("typed year store at %s: %d readings left out as incomplete or malformed", output, left_out)
     return table
 
 
