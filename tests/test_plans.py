@@ -61,3 +61,9 @@ def test_per_station_aggregates_combine_map_side(spark):
     for name in ("station_latest_prices", "station_update_frequency", "heavy_hitter_stations"):
         p = plan(getattr(batch, name)(spark, data_folder("sf0.001")))
         assert "partial_" in p, name
+
+
+def test_anomaly_model_parses_the_readings_once(spark):
+    p = plan(batch.reading_anomaly_model(spark, data_folder("sf0.001")))
+    assert p.count("FileScan") == 0  # fit and scoring read the checkpointed reading table
+    assert p.count("Exchange ") <= 6
