@@ -67,3 +67,13 @@ def test_anomaly_model_parses_the_readings_once(spark):
     p = plan(batch.reading_anomaly_model(spark, data_folder("sf0.001")))
     assert p.count("FileScan") == 0  # fit and scoring read the checkpointed reading table
     assert p.count("Exchange ") <= 6
+
+
+def test_single_scan_aggregates(spark):
+    from pricefeed.operators.daily import year_archive_totals
+    from pricefeed.sources import tables as S
+
+    deviation = plan(batch.station_deviation_from_mean(spark, data_folder("sf0.001")))
+    assert deviation.count("FileScan") == 1
+    totals = plan(year_archive_totals(S.year_readings(spark, data_folder("sf0.001"))))
+    assert totals.count("FileScan") == 1 and totals.count("Exchange ") == 1
