@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricefeed.functions import readings as R
+from pricefeed.session import ship_package
 
 FEED_SOURCE_ID = 4
 MAIN_FUEL_COLUMNS = {"gazole": "Gazole", "sp95": "SP95", "sp98": "SP98", "e10": "E10", "e85": "E85", "gplc": "GPLc"}
@@ -106,6 +107,7 @@ def ewma_price_series(target: DataFrame, alpha: float = 0.3) -> DataFrame:
     recurrence is sequential, so each fuel's series (one row per stored
     day, bounded by the calendar) is smoothed in one Arrow batch.
     """
+    ship_package(target.sparkSession)
     series = stored_series(target.where(F.col("average_price").isNotNull()))
 
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pricefeed.functions import readings as R
 from pricefeed.operators.cleaning import price_readings
 from pricefeed.operators.daily import exact_median
+from pricefeed.session import ship_package
 
 
 def valid_prices(year_readings: DataFrame) -> DataFrame:
@@ -232,6 +233,7 @@ def robust_daily_mean(year_readings: DataFrame, k: float = 3.0) -> DataFrame:
     hash-partitioned by group, sorted within each partition, and trimmed in
     vectorised passes over whole groups as the partition streams by.
     """
+    ship_package(year_readings.sparkSession)
     priced = price_readings(year_readings, strict=True, keep_no_value=False)
     hist = priced.groupBy("nom", "day", "price").agg(F.count(F.lit(1)).alias("copies"))
     grouped = hist.repartition("nom", "day").sortWithinPartitions("nom", "day")

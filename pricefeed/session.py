@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +63,38 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique path below the shared folder."""
     return "/".join([shared_folder(spark), "pricefeed", *parts, uuid.uuid4().hex])
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable in executors' Python workers, once per application.
+
+    Operators that run Python on executors (pandas UDFs, ``mapInPandas``)
+    refer to their helpers by module, so the workers must be able to import
+    the package.  Where it is not installed on the cluster, this zips the
+    package into the shared folder and adds it with ``addPyFile``.
+    Defaults to this package.
+    """
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (spark.sparkContext.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(package_dir)
+    target = scratch_path(spark, "python") + f"/{name}.zip"
+    local = target[len("file:") :] if target.startswith("file:") else target
+    if "://" in local:
+        staging = tempfile.mkdtemp(prefix="run-")
+        archive = os.path.join(staging, f"{name}.zip")
+    else:
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        archive = local
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
