@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefeed.llm import exact_dedup, mixing, sharding
+from pricefeed.llm import exact_dedup, jaccard_join, mixing, quality_rules, sharding, substring_dedup
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +36,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document enters a mix of the sources by weights 5, 2, 1 at 150% of all words."""
     mixed = mixing.mix_sources(documents(spark, folder))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without passages of 20 words or more that occur earlier in the corpus."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    kept = substring_dedup.remove_repeats(docs)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of each document's text, and whether it passes the quality rules."""
+    return quality_rules.judge(documents(spark, folder)).drop("boilerplate_lines")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 90% of their three-word shingles, directly or over others."""
+    return jaccard_join.similar_sets(documents(spark, folder), width=3, percent=90)
