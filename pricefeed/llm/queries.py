@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefeed.llm import exact_dedup, jaccard_join, mixing, quality_rules, sharding, substring_dedup
+from pricefeed.llm import (
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    language_model,
+    mixing,
+    packing,
+    quality_rules,
+    sharding,
+    substring_dedup,
+    toxicity,
+)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +64,37 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 90% of their three-word shingles, directly or over others."""
     return jaccard_join.similar_sets(documents(spark, folder), width=3, percent=90)
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 words."""
+    return packing.pack_sequences(documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document's text is, learned from the labelled ones."""
+    return toxicity.score_toxicity(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def language_model_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of the documents labelled good, and whether it is kept."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return language_model.classify(documents(spark, folder), labels.where("quality = 1"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, from its text, its declared language and its source."""
+    return language_id.identify(documents(spark, folder))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page's language, from its text, the language its markup declares and its address."""
+    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]+)", 1))
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select(
+        "page_id",
+        F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ").alias("text"),
+        F.regexp_extract("html", r"""(?i)<html[^>]*\blang\s*=\s*["']?([a-z]+)""", 1).alias("lang"),
+        host.alias("host"),
+        F.regexp_extract(host, r"([^.]+)$", 1).alias("suffix"),
+    )
+    return language_id.identify(pages, key="page_id", host="host", suffix="suffix")

@@ -63,14 +63,14 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def _blocks(self) -> Iterator[tuple[int, int]]:
+    def _blocks(self, is_break: np.ndarray) -> Iterator[tuple[int, int]]:
         """Parts of the bytes that end where a word does."""
         start, end = 0, len(self.bytes)
         while start < end:
             stop = min(end, start + BLOCK_BYTES)
             while stop < end:
                 at = self.offsets[np.searchsorted(self.offsets, stop, "right") - 1]
-                spaces = np.flatnonzero(IS_SPACE[self.bytes[max(start, stop - 4096) : stop]])
+                spaces = np.flatnonzero(is_break[self.bytes[max(start, stop - 4096) : stop]])
                 at = max(at, max(start, stop - 4096) + spaces[-1] + 1 if len(spaces) else 0)
                 if at > start:
                     stop = at
@@ -79,16 +79,19 @@ class Texts:
             yield start, stop
             start = stop
 
-    def words(self, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def words(
+        self, lower: bool = False, is_break: np.ndarray = IS_SPACE, stem: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Hash, first byte and end of every word, and each text's first word (with the total at the end).
 
-        ``lower``: A to Z count as a to z.
+        ``lower``: A to Z count as a to z.  ``is_break``: the bytes between
+        words.  ``stem``: hash only so many bytes of a word.
         """
         hashes, starts, ends = [], [], []
         value = _BYTE_LOWER if lower else _BYTE
-        for a, b in self._blocks():
+        for a, b in self._blocks(is_break):
             part = self.bytes[a:b]
-            space = IS_SPACE[part]
+            space = is_break[part]
             edge = np.zeros(len(part) + 1, bool)
             edge[[0, -1]] = True
             inner = self.offsets[np.searchsorted(self.offsets, a) : np.searchsorted(self.offsets, b, "right")]
@@ -101,7 +104,8 @@ class Texts:
             up, down = (_UP, _DOWN) if len(part) <= BLOCK_BYTES else (_powers(_BASE, len(part)), _powers(_INVERSE, len(part)))
             sums = np.zeros(len(part) + 1, np.uint64)
             np.cumsum(value[part] * up[: len(part)], out=sums[1:])
-            hashes.append(mixed((sums[last] - sums[first]) * down[first]))
+            to = np.minimum(last, first + stem) if stem else last
+            hashes.append(mixed((sums[to] - sums[first]) * down[first]))
             starts.append(first + a)
             ends.append(last + a)
         empty = [np.zeros(0, np.int64)]
