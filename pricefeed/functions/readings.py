@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Update time: 'yyyy-MM-dd', then 'T' or one space, then 'HH:mm:ss', no zone.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A plain day at the start of the update time.
 DAY_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # Price: optional sign, digits, optional dot followed by digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # The price text that stands for "no value" (compared case-insensitively).
 NO_VALUE_TEXT = "nan"
 
@@ -27,6 +27,7 @@ UNIT_DIVISOR = 1000.0
 # Daily means are published with this many decimals, rounded half to even.
 PRICE_DECIMALS = 3
 
+
 def ntz_literal(value) -> Column:
     """A zone-free timestamp literal from a Python datetime, independent of any time zone setting."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -84,18 +84,32 @@ def run_logged(
         rows.select(*TARGET_COLUMNS).write.mode("errorifexists").parquet(f"{run_folder}/rows")
         written = spark.read.parquet(f"{run_folder}/rows")
         n = written.count()
+        note = summary() if summary else None
         if commit == "merge":
             merge_into_target(tables.target, written)
         elif n:
             tables.target.append(written)
-        note = summary() if summary else None
-        append_events(tables.ledger, [ledger_event(ctx, 1, "OK", datetime.now(), n, note)])
-        return written
     except Exception as ex:
         append_events(
             tables.ledger, [ledger_event(ctx, 1, "FAILED", datetime.now(), 0, str(ex), type(ex).__name__)]
         )
         raise
+    _log_success(tables.ledger, ledger_event(ctx, 1, "OK", datetime.now(), n, note))
+    return written
+
+
+def _log_success(ledger: CatalogTable, event: tuple, attempts: int = 3) -> None:
+    """Append the closing event of a run whose rows are in the target, trying again if that fails.
+
+    Such a run is never logged as failed.  If the ledger can't be written at
+    all, the run stays open there and the error is raised.
+    """
+    for left in reversed(range(attempts)):
+        try:
+            return append_events(ledger, [event])
+        except Exception:
+            if not left:
+                raise
 
 
 def checked_day_prices(stations: DataFrame, days: list[date], work_folder: str) -> DataFrame:
@@ -378,7 +392,8 @@ def land_raw_readings(stations: DataFrame, path: str) -> DataFrame:
     """Write the daily feed flat, partitioned by archive day; only the days written are replaced."""
     raw = flatten_feed(stations).select("period_key", "file_date", "station_id", "nom", "id", "maj", "valeur")
     (
-        raw.write.mode("overwrite")
+        raw.hint("rebalance", "file_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_date")
         .parquet(path)
@@ -393,7 +408,7 @@ def validate_and_quarantine(readings: DataFrame, path: str) -> DataFrame:
     """
     classified = classify_readings(readings)
     table = F.when(F.col("reason") == "ok", F.lit("valid")).otherwise(F.lit("quarantine"))
-    classified.withColumn("table", table).write.mode("overwrite").partitionBy("table").parquet(path)
+    classified.withColumn("table", table).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table").parquet(path)
     return classified.sparkSession.read.parquet(path).select(*classified.columns)
 
 
@@ -412,7 +427,8 @@ def typed_year_store(year_readings: DataFrame, path: str) -> tuple[DataFrame, in
     table = priced.groupBy(
         F.col("period_key").try_cast("int").alias("year"), "station_id", "nom", "id", F.col("maj_ts").alias("maj"), "price"
     ).agg(F.count(F.lit(1)).alias("copies"))
-    table.write.mode("overwrite").partitionBy("year").parquet(path)
+    even = table.hint("rebalance", "year")  # few files for small years, several for large ones
+    even.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(path)
     n_left_out = int(left_out.get["left_out"])
     back = year_readings.sparkSession.read.parquet(path)
     return back.select("year", "station_id", "nom", "id", "maj", "price", "copies"), n_left_out

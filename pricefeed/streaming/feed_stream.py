@@ -8,9 +8,8 @@ exactly where it stopped.
 
 Three jobs:
 
-* :func:`start_daily_prices` - the daily job as a stream: one archive day per
-  trigger, each day's means written once to a Parquet sink when the day is
-  complete;
+* :func:`start_daily_prices` - the daily job as a stream: each archive day's
+  means are written as one partition, replaced if more of the day lands;
 * :func:`start_station_latest` - the latest price of every fuel at every
   station, upserted into a state table after each archive;
 * :func:`start_event_time_prices` - daily means by reading time, each
@@ -26,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricefeed.functions import readings as R
-from pricefeed.operators.cleaning import price_readings, same_day
+from pricefeed.operators.cleaning import price_readings
 from pricefeed.plans.store import CatalogTable
 from pricefeed.sources.tables import DAY_FEED_SCHEMA, flatten_feed
 
@@ -45,38 +44,68 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+def archive_day_totals(stations: DataFrame) -> DataFrame:
+    """Per archive day and fuel: sum and count of same-day prices, same-day readings, and a defect if there is one."""
+    used = flatten_feed(stations).where(R.is_complete() & (F.col("maj") != ""))
+    defect = F.when(~R.is_valid_timestamp(), F.concat(F.lit("malformed update time: "), F.col("maj"))).when(
+        ~(R.is_decimal() | R.is_no_value()), F.concat(F.lit("malformed price: "), F.col("valeur"))
+    )
+    typed = used.withColumns({"defect": defect, "ts": R.parse_timestamp(), "raw": R.parse_price_text()})
+    typed = typed.withColumn("price", R.in_euros("raw", "ts"))
+    dated = F.to_date("ts") == F.col("file_date")
+    value = F.when(dated, R.millionths("price"))
+    return typed.groupBy("file_date", "nom").agg(
+        F.sum(value).alias("total"), F.count(value).alias("valued"), F.count_if(dated).alias("readings"), F.max("defect").alias("defect")
+    )
+
+
 def start_daily_prices(
     spark: SparkSession,
     landing_dir: str,
     output_dir: str,
+    rejected_dir: str,
     checkpoint_dir: str,
     files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Daily prices from a stream of daily archives; each finished day is appended once.
-
-    Same rules as the batch daily job: same-day readings only, old units
-    rescaled, exact mean rounded half to even, and a malformed used reading
-    stops the stream.  The archive day is the event time with a zero-delay
-    watermark, so a day's groups are final, and written, as soon as its
-    archive has been processed; state for older days is dropped.  A day
-    whose archive has no readings gives no rows.
+    """Daily prices from a stream of daily archives, one partition of ``output_dir`` per archive day.
+
+    The stream only tells which days have new files.  Each such day is read
+    whole from the landing folder and its partition is replaced, so a day may
+    land in any number of files and a repeated trigger changes nothing.
+
+    Same rules as the batch daily job, except that an archive with a malformed
+    reading is rejected whole and recorded with its reason in
+    ``rejected_dir``, while the stream goes on.  Read both with
+    :func:`daily_prices`.
     """
-    priced = same_day(price_readings(flatten_feed(archive_stream(spark, landing_dir, files_per_trigger)), strict=True))
-    m = R.millionths("price")
-    per_day = (
-        priced.withColumn("archive_time", F.col("file_date").cast("timestamp"))
-        .withWatermark("archive_time", "0 seconds")
-        .groupBy("nom", "archive_time")
-        .agg(F.sum(m).alias("_sum"), F.count(m).alias("_valued"))
-    )
-    out = per_day.select(
-        F.col("nom").alias("fuel_type"),
-        F.to_date("archive_time").alias("date"),
-        R.rounded_mean_of_millionths("_sum", "_valued").alias("average_price"),
-    )
-    writer = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
-    return _trigger(writer, available_now).start(output_dir)
+
+    def replace_days(batch: DataFrame, batch_id: int) -> None:
+        days = [r["file_date"] for r in batch.select("file_date").distinct().collect()]  # of a trigger's files
+        landed = batch.sparkSession.read.schema(DAY_FEED_SCHEMA).parquet(landing_dir)
+        totals = archive_day_totals(landed.where(F.col("file_date").isin(days))).persist()
+        defects = totals.groupBy("file_date").agg(F.max("defect").alias("reason")).where("reason is not null")
+        means = totals.where("readings > 0").select(
+            F.col("nom").alias("fuel_type"),
+            F.col("file_date").alias("date"),
+            R.rounded_mean_of_millionths("total", "valued").alias("average_price"),
+        )
+        for table, day, path in ((defects, "file_date", rejected_dir), (means, "date", output_dir)):
+            writer = table.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(day).parquet(path)
+        totals.unpersist()
+
+    days = archive_stream(spark, landing_dir, files_per_trigger).select("file_date")
+    writer = days.writeStream.foreachBatch(replace_days).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now).start()
+
+
+def daily_prices(spark: SparkSession, output_dir: str, rejected_dir: str) -> DataFrame:
+    """What :func:`start_daily_prices` has written so far, without rejected days."""
+    prices = spark.read.schema("fuel_type string, average_price double, date date").parquet(output_dir)
+    rejected = spark.read.schema("reason string, file_date date").parquet(rejected_dir)
+    kept = prices.join(rejected, prices["date"] == rejected["file_date"], "left_anti")
+    return kept.select("fuel_type", "date", "average_price")
 
 
 def start_station_latest(

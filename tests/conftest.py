@@ -4,10 +4,7 @@ import tempfile
 import pytest
 
 from pricefeed.session import build_session
-
-
-def data_folder(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from table_folders import data_folder
 
 
 @pytest.fixture(scope="session")

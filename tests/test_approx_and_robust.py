@@ -10,7 +10,7 @@ from pricefeed import batch
 from pricefeed.operators.cleaning import price_readings
 from pricefeed.sources import tables as S
 
-from conftest import data_folder
+from table_folders import data_folder
 
 SCALES = ["sf0.001", "odd"]
 

@@ -2,7 +2,7 @@
 
 from pricefeed.__main__ import available, main
 
-from conftest import data_folder
+from table_folders import data_folder
 
 
 def test_list_names_every_query(capsys):

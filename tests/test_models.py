@@ -10,7 +10,7 @@ from pricefeed.operators.series import stored_series
 from pricefeed.sources import tables as S
 from pricefeed.sources.tables import TARGET_SCHEMA
 
-from conftest import data_folder
+from table_folders import data_folder
 
 
 def test_forecast_beats_a_flat_long_run_mean_on_held_out_days(spark):

@@ -6,7 +6,7 @@ import pytest
 
 from pricefeed import batch
 
-from conftest import data_folder
+from table_folders import data_folder
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "FlatMapGroupsInArrow", "MapInArrow")
 

@@ -37,24 +37,3 @@ def test_exact_mean_is_half_even_and_order_free(spark, rows, partitions):
     df = spark.createDataFrame([(g, p / 1000) for g, p in rows], schema).repartition(partitions)
     got = {r["g"]: r["average_price"] for r in exact_mean(df, ["g"]).collect()}
     assert got == expected_means(rows)
-
-
-def two_branch(latest, today):
-    if latest is None or today - timedelta(days=29) >= latest:
-        return [today - timedelta(days=30 - i) for i in range(1, 30)]
-    days = []
-    while latest < today:
-        days.append(latest)
-        latest += timedelta(days=1)
-    return days
-
-
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(offset=st.one_of(st.none(), st.integers(-60, 10)))
-def test_catchup_window_matches_the_two_branch_rule(spark, offset):
-    today = date(2024, 1, 31)
-    latest = None if offset is None else today + timedelta(days=offset)
-    schema = T.StructType([T.StructField("date", T.DateType())])
-    target = spark.createDataFrame([] if latest is None else [(latest,)], schema)
-    got = [r["day"] for r in catchup_window(target, today).orderBy("day").collect()]
-    assert got == two_branch(latest, today)

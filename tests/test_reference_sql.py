@@ -6,7 +6,7 @@ from pricefeed import batch
 from pricefeed.compare import diff_frames, run_duckdb
 from pricefeed.reference_sql import all_reference_sql
 
-from conftest import data_folder
+from table_folders import data_folder
 
 NAMES = sorted(all_reference_sql())
 

@@ -50,22 +50,41 @@ def test_daily_stream_restarts_without_double_counting(spark):
     root = local(scratch_path(spark, "test-stream"))
     rows = feed_rows()
     land(spark, rows, f"{root}/landing", DAYS[:2], 0)
-    feed_stream.start_daily_prices(spark, f"{root}/landing", f"{root}/out", f"{root}/ck").awaitTermination()
+    feed_stream.start_daily_prices(spark, f"{root}/landing", f"{root}/out", f"{root}/bad", f"{root}/ck").awaitTermination()
     land(spark, rows, f"{root}/landing", DAYS[2:], 2)
-    feed_stream.start_daily_prices(spark, f"{root}/landing", f"{root}/out", f"{root}/ck").awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
+    feed_stream.start_daily_prices(spark, f"{root}/landing", f"{root}/out", f"{root}/bad", f"{root}/ck").awaitTermination()
+    got = sorted(tuple(r) for r in feed_stream.daily_prices(spark, f"{root}/out", f"{root}/bad").collect())
     expected = sorted(tuple(r) for r in daily.daily_prices_for_days(flatten_feed(day_feed_frame(spark, rows))).collect())
     assert got == expected
     assert len({(r[0], r[1]) for r in got}) == len(got)
 
 
-def test_daily_stream_stops_on_malformed_reading(spark):
+def test_daily_stream_takes_a_day_in_several_files(spark):
+    root = local(scratch_path(spark, "test-stream"))
+    rows = [r for r in feed_rows() if r[0] == DAYS[0]]
+    for k, row in enumerate(rows):  # one file per reading, in turn with another day's
+        for day in (DAYS[0], DAYS[1]):
+            part = [row] if day == DAYS[0] else [(day, 7, "E10", "5", f"{day.isoformat()}T08:00:00", str(1600 + k))]
+            target = f"{root}/landing/file_date={day.isoformat()}"
+            day_feed_frame(spark, part).drop("file_date").coalesce(1).write.mode("append").parquet(target)
+    feed_stream.start_daily_prices(spark, f"{root}/landing", f"{root}/out", f"{root}/bad", f"{root}/ck").awaitTermination()
+    got = {(r[0], r[1]): r[2] for r in feed_stream.daily_prices(spark, f"{root}/out", f"{root}/bad").collect()}
+    assert got == {
+        ("E10", DAYS[0]): 1.675,
+        ("SP98", DAYS[0]): None,
+        ("Gazole", DAYS[0]): 1.5,
+        ("E10", DAYS[1]): 1.602,
+    }
+
+
+def test_daily_stream_rejects_an_archive_with_a_malformed_reading(spark):
     root = local(scratch_path(spark, "test-stream"))
     rows = feed_rows() + [(DAYS[1], 9, "E10", "5", f"{DAYS[1].isoformat()}T11:00:00", "1,573")]
     land(spark, rows, f"{root}/landing", DAYS, 0)
-    q = feed_stream.start_daily_prices(spark, f"{root}/landing", f"{root}/out", f"{root}/ck")
-    with pytest.raises(Exception):
-        q.awaitTermination()
+    feed_stream.start_daily_prices(spark, f"{root}/landing", f"{root}/out", f"{root}/bad", f"{root}/ck").awaitTermination()
+    prices = feed_stream.daily_prices(spark, f"{root}/out", f"{root}/bad")
+    assert {r["date"] for r in prices.collect()} == set(DAYS) - {DAYS[1]}
+    assert [tuple(r) for r in spark.read.parquet(f"{root}/bad").collect()] == [("malformed price: 1,573", DAYS[1])]
 
 
 LATEST = T.StructType(
