@@ -25,7 +25,7 @@ ORDER = 4
 BITS = 6  # of a character's class
 # Documents are kept up to this quantile of trusted perplexities, and a margin beyond.
 QUANTILE, MARGIN = 0.99, 1.1
-# Characters of average perplexity that each document's own are mixed with, so that short ones vary less.
+# Characters of the trusted average that each document's own are mixed with, so that short ones vary less.
 PRIOR_CHARACTERS = 100
 
 # Letters a-z, A-Z by eights, digits, white space, common marks, and the bytes of other scripts.
@@ -137,7 +137,8 @@ def classify(
 
     ``trusted`` has the keys of the documents that the model learns from.  A
     language without trusted documents has no threshold, and its documents are
-    kept.  Null and empty texts have the average perplexity.  Null languages are
+    kept.  Null and empty texts have the
+    trusted ones' average perplexity.  Null languages are
     one language.  Without trusted text all documents are kept.
     """
     spark = docs.sparkSession
@@ -149,10 +150,11 @@ def classify(
     model = spark.sparkContext.broadcast(information_table(counts))
     kind = dict(named.dtypes)["key"]
     measured = stored(named.mapInArrow(_informed(model), f"key {kind}, language string, characters long, information double"), "information")
-    mean = measured.agg(F.sum("information") / F.greatest(F.sum("characters"), F.lit(1))).first()[0] or 0.0
+    known = join_small(measured, trusted, "key", "left_semi")
+    mean = known.agg(F.sum("information") / F.greatest(F.sum("characters"), F.lit(1))).first()[0] or 0.0
     smooth = (F.col("information") + mean * PRIOR_CHARACTERS) / (F.col("characters") + PRIOR_CHARACTERS)
-    measured = measured.withColumn("perplexity", F.exp(smooth))
-    thresholds = join_small(measured, trusted, "key", "left_semi").groupBy("language").agg(
+    measured, known = (df.withColumn("perplexity", F.exp(smooth)) for df in (measured, known))
+    thresholds = known.groupBy("language").agg(
         (F.percentile_approx("perplexity", quantile, 10_000) * MARGIN).alias("threshold")
     )
     return join_small(measured, stored(thresholds, "thresholds"), "language", "left").select(
