@@ -135,6 +135,11 @@ def monthly_mean_prices(spark: SparkSession, folder: str) -> DataFrame:
     return daily.monthly_mean_prices(S.year_readings(spark, folder))
 
 
+def station_weighted_daily_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price per fuel and day, each station weighing the same."""
+    return daily.station_weighted_daily_mean(S.year_readings(spark, folder))
+
+
 def fuel_spread_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily gaps SP98 - E10 and E10 - Gazole between unrounded daily means."""
     return daily.fuel_spread_daily(S.year_readings(spark, folder))

@@ -218,6 +218,19 @@ def monthly_mean_prices(year_readings: DataFrame) -> DataFrame:
     )
 
 
+def station_weighted_daily_mean(year_readings: DataFrame) -> DataFrame:
+    """Mean price per fuel and day over the stations' own means, so frequent reporters can't skew it.
+
+    Malformed and 'nan' readings are ignored.  A busy station's readings are
+    summed before the shuffle.
+    """
+    priced = price_readings(year_readings, strict=False, keep_no_value=False)
+    per_station = priced.groupBy("nom", "day", "station_id").agg(F.avg("price").alias("mean"), F.count(F.lit(1)).alias("n"))
+    return per_station.groupBy(F.col("nom").alias("fuel_type"), F.col("day").alias("date")).agg(
+        F.avg("mean").alias("average_price"), F.count(F.lit(1)).alias("stations"), F.sum("n").alias("readings")
+    )
+
+
 def fuel_spread_daily(year_readings: DataFrame) -> DataFrame:
     """Daily gaps SP98 - E10 and E10 - Gazole between unrounded daily means.
 
