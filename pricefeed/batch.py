@@ -1,8 +1,8 @@
 """Ready-to-run queries over a folder of landed feed tables.
 
 Each function takes a session and the folder holding ``year_readings``,
-``day_feed``, ``archives``, ``daily_prices`` and ``run_ledger`` as Parquet,
-reads the whole tables it needs and returns a lazy DataFrame.  Parameters
+``day_feed``, ``archives``, ``daily_prices``, ``run_ledger`` and
+``station_sites`` as Parquet, reads the whole tables it needs and returns a lazy DataFrame.  Parameters
 such as ``today`` or the chosen days are keyword arguments; their defaults fit
 a feed whose daily archives run from December 2021 to February 2022.
 """
@@ -14,7 +14,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricefeed.operators import audit, cleaning, daily, models, quality, series, stations
+from pricefeed.operators import audit, cleaning, competition, daily, models, quality, series, stations
 from pricefeed.plans import jobs, windows
 from pricefeed.plans.store import RunContext, stamp_lineage
 from pricefeed.session import scratch_path
@@ -380,6 +380,29 @@ def heavy_hitter_stations(spark: SparkSession, folder: str) -> DataFrame:
     return stations.heavy_hitter_stations(S.year_readings(spark, folder))
 
 
+# Competition ------------------------------------------------------------------
+
+
+def price_in_force_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Average price per fuel and day, weighing each station's price by how long it stood."""
+    return competition.price_in_force_daily(S.year_readings(spark, folder))
+
+
+def station_price_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of the stations' latest prices per fuel and day, by area and for the country."""
+    return competition.station_price_dispersion(S.year_readings(spark, folder), S.station_sites(spark, folder))
+
+
+def cheapest_station_nearby(spark: SparkSession, folder: str) -> DataFrame:
+    """For every station and fuel, the cheapest other station within ten kilometres."""
+    return competition.cheapest_station_nearby(S.year_readings(spark, folder), S.station_sites(spark, folder))
+
+
+def local_price_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """For every station and fuel, how often nearby stations follow its price cuts within a day."""
+    return competition.local_price_leaders(S.year_readings(spark, folder), S.station_sites(spark, folder))
+
+
 # Models ----------------------------------------------------------------------
 
 # Annual archives from this year on are scored by the anomaly model; earlier

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricefeed.operators.cleaning import price_readings
 from pricefeed.operators.daily import exact_median
 from pricefeed.operators.series import stored_series
-from pricefeed.session import shared_folder
+from pricefeed.session import materialised
 
 # A normal distribution's interquartile range is 1.349 standard deviations.
 IQR_TO_SIGMA = 1.349
@@ -71,18 +71,15 @@ def reading_anomaly_scores(
     the expected price in robust standard deviations; ``suspect`` marks scores
     above ``threshold``, such as a price typed in the wrong unit.
 
-    The readings are parsed and joined with the daily medians once; that
-    table is checkpointed to the shared folder and read by both the fit and
-    the scoring.  Station and fuel profiles come out of one ``rollup``
-    aggregation of mergeable quantile sketches.
+    The daily medians and the profiles are small and written first, so the
+    readings are joined with them without a shuffle; fit and scoring each read
+    only their own archives.  Station and fuel profiles come out of one
+    ``rollup`` aggregation of mergeable quantile sketches.
     """
-    shared_folder(year_readings.sparkSession)  # checkpoints go to the shared folder
     priced = price_readings(year_readings, strict=False, keep_no_value=False).where(F.col("price") > 0)
-    day_median = exact_median(priced, ["nom", "day"]).select("nom", "day", F.col("median").alias("day_median"))
-    rel = (
-        priced.join(day_median, ["nom", "day"])
-        .select("period_key", "station_id", "nom", "ts", "price", "day_median", F.log(F.col("price") / F.col("day_median")).alias("rel"))
-        .checkpoint()
+    medians = exact_median(priced, ["nom", "day"]).select("nom", "day", F.col("median").alias("day_median"))
+    rel = priced.join(materialised(medians, "daily-medians"), ["nom", "day"]).select(
+        "period_key", "station_id", "nom", "ts", "price", "day_median", F.log(F.col("price") / F.col("day_median")).alias("rel")
     )
     quartiles = F.percentile_approx("rel", [0.25, 0.5, 0.75], 10_000)
     profiles = (
@@ -97,6 +94,7 @@ def reading_anomaly_scores(
             ((F.col("_q")[2] - F.col("_q")[0]) / F.lit(IQR_TO_SIGMA)).alias("spread"),
         )
     )
+    profiles = materialised(profiles, "price-profiles")
     station = profiles.where(F.col("_level") == 0).select(
         "nom", "station_id", F.col("center").alias("station_center"), F.col("spread").alias("station_spread")
     )

@@ -2,9 +2,8 @@
 
 One station may publish a large share of all readings, so nothing here
 partitions the raw readings by station alone: per-station results are
-aggregates (combined map-side), and the one ordered scan (price changes) is
-partitioned by station, fuel *and day*, with a small carry table stitching the
-days back together.
+aggregates (combined map-side), and ordered scans are partitioned by station,
+fuel *and day*, with one row per day stitching the days back together.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import types as T
 from pricefeed.functions import readings as R
 from pricefeed.operators.cleaning import price_readings
 from pricefeed.operators.daily import exact_median
-from pricefeed.session import ship_package
+from pricefeed.session import materialised, ship_package
 
 
 def valid_prices(year_readings: DataFrame) -> DataFrame:
@@ -34,37 +33,43 @@ def station_latest_prices(year_readings: DataFrame) -> DataFrame:
     )
 
 
-def station_price_changes(year_readings: DataFrame) -> DataFrame:
-    """Every actual price change per station and fuel, in time order.
+def price_points(year_readings: DataFrame) -> DataFrame:
+    """One row per station, fuel and time, with its neighbours within the day.
 
     Readings sharing a time collapse to their highest price.  The readings are
     shuffled once, by (station, fuel, day): a busy station is spread over its
-    days instead of landing in one task.  Within a day the previous reading
-    comes from a window; the first reading of a day takes the last price of
-    the station's previous active day from a carry table holding one row per
-    (station, fuel, day), aggregated map-side so only that small table is
-    shuffled for it.
+    days instead of landing in one task.  ``prev_price`` and ``next_ts`` are
+    null at the ends of the day; ``opening`` is the day's first time and price.
     """
-    keys = ["station_id", "nom"]
-    valid = valid_prices(year_readings).withColumn("_day", F.to_date("ts"))
-    points = (
-        valid.repartition(*keys, "_day")
-        .groupBy(*keys, "_day", "ts")
-        .agg(F.max("price").alias("price"))
+    keys = ["station_id", "nom", "day"]
+    points = valid_prices(year_readings).repartition(*keys).groupBy(*keys, "ts").agg(F.max("price").alias("price"))
+    in_day = Window.partitionBy(*keys).orderBy("ts")
+    return points.withColumns(
+        {
+            "prev_price": F.lag("price").over(in_day),
+            "next_ts": F.lead("ts").over(in_day),
+            "opening": F.first(F.struct("ts", "price")).over(in_day),
+        }
     )
-    in_day = Window.partitionBy(*keys, "_day").orderBy("ts")
-    points = points.withColumn("_prev", F.lag("price").over(in_day))
-    # Last price of each (station, fuel, day), combined map-side from the
-    # readings: the latest time wins, then the highest price.
-    day_last = valid.groupBy(*keys, "_day").agg(F.max(F.struct("ts", "price"))["price"].alias("_last"))
-    carry = day_last.select(
-        *keys, "_day", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_day")).alias("_carry")
+
+
+def station_price_changes(year_readings: DataFrame) -> DataFrame:
+    """Every actual price change per station and fuel, in time order.
+
+    Within a day each price is compared with the one before it.  A day's first
+    price is compared with the last one of the station's previous active day,
+    from a table with one row per (station, fuel, day) taken from the same
+    shuffled points.
+    """
+    points = price_points(year_readings)
+    days = Window.partitionBy("station_id", "nom").orderBy("day")
+    openings = points.where("next_ts is null").select(
+        "station_id", "nom", "opening.ts", "opening.price", F.lag("price").over(days).alias("prev_price")
     )
-    joined = points.join(carry, [*keys, "_day"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    compared = points.select("station_id", "nom", "ts", "price", "prev_price").unionByName(openings)
     return (
-        joined.select("station_id", F.col("nom").alias("fuel_type"), F.col("ts").alias("maj"), "price", prev.alias("prev_price"))
-        .where(F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price")))
+        compared.where("prev_price is not null and price != prev_price")
+        .withColumnsRenamed({"nom": "fuel_type", "ts": "maj"})
         .withColumn("change", F.col("price") - F.col("prev_price"))
     )
 
@@ -135,11 +140,11 @@ def station_deviation_from_mean(year_readings: DataFrame) -> DataFrame:
 def price_outliers(year_readings: DataFrame, low: float = 0.75, high: float = 1.25) -> DataFrame:
     """Readings priced above ``high`` or below ``low`` times their fuel's median that day.
 
-    The medians are one row per (fuel, day); adaptive execution broadcasts them
-    when their measured size is small and falls back to a shuffle join otherwise.
+    The medians, one row per (fuel, day), are written first.  Their size is
+    then known, and as long as it is small the readings aren't shuffled.
     """
     priced = price_readings(year_readings, strict=True, keep_no_value=False)
-    medians = exact_median(priced, ["nom", "day"]).drop("n")
+    medians = materialised(exact_median(priced, ["nom", "day"]).drop("n"), "daily-medians")
     joined = priced.join(medians, ["nom", "day"])
     return joined.where(
         (F.col("price") > F.lit(high) * F.col("median")) | (F.col("price") < F.lit(low) * F.col("median"))

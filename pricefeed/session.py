@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zone-free times read as written, ANSI casts,
 # and adaptive execution to coalesce small shuffles and split skewed ones.
@@ -65,6 +65,17 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_folder(spark), "pricefeed", *parts, uuid.uuid4().hex])
 
 
+def materialised(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Spark then knows its size, so a join broadcasts it only if it is small,
+    and later steps don't repeat the work.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[tuple[str, str]] = set()
 
 

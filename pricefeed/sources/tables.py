@@ -3,8 +3,8 @@
 The feed is kept as Parquet tables in one folder, one ``<name>.parquet`` per
 table: ``year_readings`` (flat readings of the annual archives), ``day_feed``
 (station elements of the daily archives, readings nested in ``prix``),
-``archives`` (what was landed), ``daily_prices`` (the target table) and
-``run_ledger`` (run events).  Readers only declare the scan; Catalyst prunes
+``archives`` (what was landed), ``daily_prices`` (the target table),
+``run_ledger`` (run events) and ``station_sites`` (where stations stand).  Readers only declare the scan; Catalyst prunes
 columns and pushes filters into it.
 """
 
@@ -101,6 +101,10 @@ def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "run_ledger")
 
 
+def station_sites(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "station_sites")
+
+
 def flatten_feed(stations: DataFrame) -> DataFrame:
     """One row per ``prix`` element of each station row, attributes renamed.
 

@@ -49,12 +49,16 @@ def test_no_python_in_plan(spark, name):
 
 
 def test_price_changes_never_partition_readings_by_station_alone(spark):
-    p = plan(batch.station_price_changes(spark, data_folder("sf0.001")))
+    df = batch.station_price_changes(spark, data_folder("sf0.001"))
+    df.collect()
+    p = plan(df).split("Initial Plan")[0]  # what ran, after adaptive execution
     for line in p.splitlines():
-        if "Exchange hashpartitioning(station_id" in line and "_day" not in line:
-            # only the per-day carry table may be shuffled by (station, fuel)
-            assert "nom" in line
-    assert p.count("REPARTITION_BY_COL") == 1
+        if "Exchange hashpartitioning(station_id" in line and "day" not in line:
+            # only the table of one row per day may be shuffled by (station, fuel)
+            assert "nom" in line and "REPARTITION_BY_COL" not in line
+    assert p.count("ReusedExchange") == 1
+    assert p.count("REPARTITION_BY_COL") - p.count("ReusedExchange") == 1
+    assert p.count("FileScan") == 1
 
 
 def test_per_station_aggregates_combine_map_side(spark):
@@ -63,10 +67,12 @@ def test_per_station_aggregates_combine_map_side(spark):
         assert "partial_" in p, name
 
 
-def test_anomaly_model_parses_the_readings_once(spark):
-    p = plan(batch.reading_anomaly_model(spark, data_folder("sf0.001")))
-    assert p.count("FileScan") == 0  # fit and scoring read the checkpointed reading table
-    assert p.count("Exchange ") <= 6
+@pytest.mark.parametrize("name", ["price_outliers", "reading_anomaly_model"])
+def test_readings_meet_their_daily_median_without_a_shuffle(spark, name):
+    p = plan(getattr(batch, name)(spark, data_folder("sf0.001")))
+    assert "BroadcastHashJoin" in p
+    assert "hashpartitioning" not in p
+    assert p.count("maj:string") == 1  # one scan of the readings
 
 
 def test_single_scan_aggregates(spark):
