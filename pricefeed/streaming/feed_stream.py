@@ -14,11 +14,13 @@ Three jobs:
   station, upserted into a state table after each archive;
 * :func:`start_event_time_prices` - daily means by reading time, each
   distinct reading counted once, readings more than the allowed lateness
-  behind their archive dropped and counted per archive.
+  before their archive's day dropped and counted per archive.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricefeed.functions import readings as R
 from pricefeed.operators.cleaning import price_readings
+from pricefeed.operators.daily import exact_mean
 from pricefeed.plans.store import CatalogTable
 from pricefeed.sources.tables import DAY_FEED_SCHEMA, flatten_feed
 
@@ -138,9 +141,10 @@ def start_station_latest(
             F.col("best.ts").alias("maj"),
             F.col("best.price").alias("price"),
             F.date_from_unix_date(-F.col("best.first_archive")).alias("seen_in"),
-        )
+        ).persist()
         kept = state_table.read().join(updates.select("station_id", "fuel_type"), ["station_id", "fuel_type"], "left_anti")
         state_table.replace(kept.unionByName(updates), keep_versions=3)
+        updates.unpersist()
 
     writer = best.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
@@ -155,70 +159,89 @@ EVENT_TIME_SCHEMA = T.StructType(
     ]
 )
 
+# Accepted readings of the days still open; ``open_from`` is the first such day.
+ACCEPTED_SCHEMA = T.StructType(
+    [
+        T.StructField("station_id", T.LongType()),
+        T.StructField("nom", T.StringType()),
+        T.StructField("maj", T.StringType()),
+        T.StructField("valeur", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("open_from", T.DateType()),
+    ]
+)
+
 
 def event_time_table(spark: SparkSession, name: str, root: str, **kw) -> CatalogTable:
-    """A table for :func:`start_event_time_prices`: fuel_type, date, average_price, readings."""
+    """The result of :func:`start_event_time_prices`: fuel_type, date, average_price, readings."""
     return CatalogTable(spark, name, root, EVENT_TIME_SCHEMA, **kw)
 
 
+def accepted_table(spark: SparkSession, name: str, root: str, **kw) -> CatalogTable:
+    """What :func:`start_event_time_prices` remembers: the distinct readings of days still open."""
+    return CatalogTable(spark, name, root, ACCEPTED_SCHEMA, **kw)
+
+
 def start_event_time_prices(
     spark: SparkSession,
     landing_dir: str,
     output_table: CatalogTable,
+    accepted: CatalogTable,
     late_dir: str,
     checkpoint_dir: str,
     lateness_days: int = 2,
     files_per_trigger: int = 1,
     available_now: bool = True,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Daily means by reading time; returns the prices query and the late-report query.
+) -> StreamingQuery:
+    """Daily means by reading time, from daily archives that land in day order.
 
     A reading is accepted from an archive only when the archive's day is at
     most ``lateness_days`` after the reading's day.  Identical readings
-    (station, fuel, time, price text) count once.  De-duplication state is
-    keyed on the reading time with a watermark of ``lateness_days + 2`` days
-    behind the newest reading time: archives arrive in day order, so no
-    accepted copy can be older than that, and older keys are dropped.  The
-    per-(fuel, day) totals are small and swapped into ``output_table`` whole
-    and atomically after each trigger (the three newest versions this run
-    wrote are kept).  Readings that arrive too late are counted per archive
-    in ``late_dir``.
+    (station, fuel, time text, price text) count once.
+
+    Once an archive of day F has come, days before F - ``lateness_days`` are
+    closed: their means are final and their readings are forgotten.  Only
+    archive days close them, so a reading dated in the future affects its own
+    day alone.  A day may land in several files.  Readings that come too late
+    are counted per archive; read them with :func:`late_readings`.
+
+    The remembered readings are replaced before the means that are computed
+    from them, and a repeated trigger finds its own readings there, so it
+    changes nothing.  Of both tables, the three newest versions that this run
+    wrote are kept.
     """
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        first = batch.agg(F.min("file_date")).first()[0]
+        if first is None:
+            batch.unpersist()
+            return
+        known = accepted.read()
+        before = known.agg(F.max("open_from")).first()[0]
+        open_from = max(filter(None, [before, first - timedelta(days=lateness_days)]))
+        in_time = (F.col("file_date") <= F.date_add("day", lateness_days)) & (F.col("day") >= F.lit(open_from))
+
+        late = batch.where(~in_time).groupBy("file_date").agg(F.count(F.lit(1)).alias("late_readings"))
+        late.coalesce(1).write.mode("overwrite").parquet(f"{late_dir}/batch={batch_id}")
+
+        columns = [c for c in ACCEPTED_SCHEMA.names if c != "open_from"]
+        still_open = known.where(F.col("day") >= F.lit(open_from)).select(*columns)
+        distinct = still_open.unionByName(batch.where(in_time).select(*columns)).dropDuplicates(["station_id", "nom", "maj", "valeur"])
+        accepted.replace(distinct.withColumn("open_from", F.lit(open_from)), keep_versions=3)
+
+        means = exact_mean(accepted.read(), ["nom", "day"]).withColumnsRenamed({"nom": "fuel_type", "day": "date", "n_readings": "readings"})
+        closed = output_table.read().where(F.col("date") < F.lit(open_from))
+        output_table.replace(closed.unionByName(means), keep_versions=3)
+        batch.unpersist()
+
     valid = price_readings(flatten_feed(archive_stream(spark, landing_dir, files_per_trigger)), strict=False, keep_no_value=True)
-    accepted = F.col("file_date") <= F.date_add(F.col("day"), lateness_days)
-
-    late = (
-        valid.where(~accepted)
-        .withColumn("archive_time", F.col("file_date").cast("timestamp"))
-        .withWatermark("archive_time", "0 seconds")
-        .groupBy("archive_time")
-        .agg(F.count(F.lit(1)).alias("late_readings"))
-        .select(F.to_date("archive_time").alias("file_date"), "late_readings")
-    )
-    late_writer = late.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{checkpoint_dir}/late")
-    late_query = _trigger(late_writer, available_now).start(late_dir)
-
-    m = R.millionths("price")
-    distinct = (
-        valid.where(accepted)
-        .withColumn("event_time", F.col("ts").cast("timestamp"))
-        .withWatermark("event_time", f"{lateness_days + 2} days")
-        .dropDuplicates(["station_id", "nom", "maj", "valeur", "event_time"])
-    )
-    totals = distinct.groupBy("nom", "day").agg(
-        F.sum(m).alias("_sum"), F.count(m).alias("_valued"), F.count(F.lit(1)).alias("readings")
-    )
+    writer = valid.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now).start()
 
-    def swap_in(batch: DataFrame, batch_id: int) -> None:
-        output_table.replace(
-            batch.select(
-                F.col("nom").alias("fuel_type"),
-                F.col("day").alias("date"),
-                R.rounded_mean_of_millionths("_sum", "_valued").alias("average_price"),
-                "readings",
-            ),
-            keep_versions=3,
-        )
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(swap_in).option("checkpointLocation", f"{checkpoint_dir}/prices")
-    return _trigger(writer, available_now).start(), late_query
+def late_readings(spark: SparkSession, late_dir: str) -> DataFrame:
+    """Readings per archive that :func:`start_event_time_prices` left out as too late."""
+    counted = spark.read.schema("file_date date, late_readings long").parquet(late_dir)
+    return counted.groupBy("file_date").agg(F.sum("late_readings").alias("late_readings"))

@@ -122,6 +122,17 @@ def test_station_latest_ignores_stale_copies_and_restarts(spark):
     assert [g for g in got if g[0] == 1] == [(1, "E10", datetime(2022, 1, 11, 8), 1.71, d[1])]
 
 
+def event_time_run(spark, root, **options):
+    tag = os.path.basename(root)
+    table = feed_stream.event_time_table(spark, f"event_time_{tag}", f"{root}/out")
+    accepted = feed_stream.accepted_table(spark, f"accepted_{tag}", f"{root}/accepted")
+    feed_stream.start_event_time_prices(
+        spark, f"{root}/landing", table, accepted, f"{root}/late", f"{root}/ck", **options
+    ).awaitTermination()
+    late = feed_stream.late_readings(spark, f"{root}/late")
+    return sorted(tuple(r) for r in table.read().collect()), {r[0]: r[1] for r in late.collect()}, accepted
+
+
 def test_event_time_counts_each_reading_once_and_drops_late_ones(spark):
     root = local(scratch_path(spark, "test-stream"))
     d = [date(2022, 1, 10) + timedelta(days=i) for i in range(5)]
@@ -132,11 +143,26 @@ def test_event_time_counts_each_reading_once_and_drops_late_ones(spark):
         (d[3], 3, "E10", "5", "2022-01-10T10:00:00", "1.900"),  # three days late: dropped
         (d[4], 1, "E10", "5", "2022-01-14T08:00:00", "nan"),
     ]
-    land(spark, rows, f"{root}/landing", d, 0)
-    table = feed_stream.event_time_table(spark, f"event_time_{os.path.basename(root)}", f"{root}/out")
-    prices, late = feed_stream.start_event_time_prices(spark, f"{root}/landing", table, f"{root}/late", f"{root}/ck")
-    prices.awaitTermination()
-    late.awaitTermination()
-    got = sorted(tuple(r) for r in table.read().collect())
+    land(spark, rows, f"{root}/landing", d[:2], 0)
+    event_time_run(spark, root)
+    land(spark, rows, f"{root}/landing", d[2:], 2)
+    got, late, accepted = event_time_run(spark, root)  # a restart goes on where the first run ended
     assert got == [("E10", date(2022, 1, 10), 1.75, 2), ("E10", date(2022, 1, 14), None, 1)]
-    assert [tuple(r) for r in spark.read.parquet(f"{root}/late").collect()] == [(d[3], 1)]
+    assert late == {d[3]: 1}
+    assert {r["day"] for r in accepted.read().collect()} == {d[4]}  # closed days are forgotten
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 3])
+def test_event_time_survives_a_reading_from_the_future_and_split_days(spark, files_per_trigger):
+    root = local(scratch_path(spark, "test-stream"))
+    d = [date(2022, 1, 10) + timedelta(days=i) for i in range(4)]
+    rows = [(x, 1, "E10", "5", f"{x}T08:00:00", "1.700") for x in d]
+    rows.append((d[0], 2, "E10", "5", "2023-01-10T08:00:00", "1.500"))  # dated a year ahead
+    land(spark, rows, f"{root}/landing", d, 0)
+    for i in range(3):  # the last day comes in three more files, each with a late reading
+        more = [(d[3], 5 + i, "E10", "5", f"{d[3]}T09:00:00", "1.900"), (d[3], 5 + i, "E10", "5", f"{d[0]}T09:00:00", "1.900")]
+        target = f"{root}/landing/file_date={d[3].isoformat()}"
+        day_feed_frame(spark, more).drop("file_date").coalesce(1).write.mode("append").parquet(target)
+    got, late, _ = event_time_run(spark, root, files_per_trigger=files_per_trigger)
+    assert got == [("E10", x, 1.7, 1) for x in d[:3]] + [("E10", d[3], 1.85, 4), ("E10", date(2023, 1, 10), 1.5, 1)]
+    assert late == {d[3]: 3}
