@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricefeed.functions import readings as R
-from pricefeed.operators.audit import target_dedup_latest
+from pricefeed.operators.audit import run_state, target_dedup_latest
 from pricefeed.operators.cleaning import classify_readings
 from pricefeed.operators.daily import (
     day_archive_totals,
@@ -36,6 +36,7 @@ from pricefeed.operators.daily import (
     means_from_year_totals,
     year_archive_totals,
 )
+from pricefeed.operators.series import series_gaps
 from pricefeed.plans.store import CatalogTable, RunContext, append_events, ledger_event, stamp_lineage
 from pricefeed.plans.windows import catchup_window, year_range
 from pricefeed.sources.tables import TARGET_COLUMNS, flatten_feed
@@ -229,10 +230,18 @@ QUARANTINED_REASONS = ("bad_maj", "bad_valeur")
 
 
 def incremental_load_quarantined(
-    stations: DataFrame, tables: LoadTables, ctx: RunContext, today: date, skip_existing: bool = False
+    stations: DataFrame,
+    tables: LoadTables,
+    ctx: RunContext,
+    today: date,
+    skip_existing: bool = False,
+    days: list[date] | None = None,
 ) -> DataFrame:
     """The catch-up that sets malformed readings aside instead of failing the run.
 
+    ``days`` loads these days instead of the catch-up window, for archives
+    that a strict load had to leave out.
+
     Every reading of the window is classified and written once into the run
     folder, partitioned into ``valid`` and ``quarantine`` tables.  Readings
     with a malformed time or price stay in quarantine; the daily means are
@@ -244,8 +253,8 @@ def incremental_load_quarantined(
 
     def compute(work_folder: str) -> DataFrame:
         stored = tables.target.read()
-        days = catchup_days(stored, today)
-        readings = flatten_feed(stations.where(F.col("file_date").isin(days))) if days else None
+        planned = catchup_days(stored, today) if days is None else days
+        readings = flatten_feed(stations.where(F.col("file_date").isin(planned))) if planned else None
         if readings is None:
             return stamp_lineage(tables.spark.createDataFrame([], "fuel_type string, date date, average_price double"), ctx)
         classified = validate_and_quarantine(readings, f"{work_folder}/readings")
@@ -255,7 +264,7 @@ def incremental_load_quarantined(
             .collect()
         )
         found = {r["file_date"] for r in per_day if r["n"]}
-        missing = [d.isoformat() for d in days if d not in found]
+        missing = [d.isoformat() for d in planned if d not in found]
         if missing:
             raise MissingPeriodError(f"daily archives missing or without readings: {', '.join(missing)}")
         quarantined["n"] = sum(r["q"] for r in per_day)
@@ -336,6 +345,37 @@ def backfill_load_from_archives(
     return run_logged(tables, ctx, compute)
 
 
+def gap_repair_load(year_readings: DataFrame, tables: LoadTables, ctx: RunContext) -> DataFrame:
+    """Fill the days missing inside each fuel's stored series from the annual archives.
+
+    The catch-up never looks back further than its window, so a day it missed
+    stays missing.  Every archive copy of a reading counts, as in the
+    backfill.  A stored null price is no gap, and filled days are stored, so a
+    second run appends nothing.  A malformed reading anywhere fails the run.
+    """
+
+    def compute(work_folder: str) -> DataFrame:
+        stored = tables.target.read().where(F.col("source_id") == ctx.source_id)
+        gaps = series_gaps(stored).select("fuel_type", F.col("missing_date").alias("date"))
+        year_archive_totals(year_readings).write.mode("overwrite").parquet(f"{work_folder}/year_totals")
+        means = means_from_year_totals(tables.spark.read.parquet(f"{work_folder}/year_totals"))
+        return stamp_lineage(means.join(gaps, ["fuel_type", "date"], "left_semi"), ctx)
+
+    return run_logged(tables, ctx, compute)
+
+
+def withdraw_failed_runs(tables: LoadTables) -> DataFrame:
+    """Take the prices of runs logged as failed out of the target, atomically; returns what remains.
+
+    A row belongs to the runs of its source that started at its execution
+    time.  It goes if there are such runs and all of them failed.
+    """
+    runs = run_state(tables.ledger.read()).groupBy("source_id", F.col("start_date_time").alias("execution_date_time"))
+    failed = runs.agg(F.bool_and(F.coalesce(F.col("status") == "FAILED", F.lit(False))).alias("_failed")).where("_failed")
+    tables.target.replace(tables.target.read().join(failed, ["source_id", "execution_date_time"], "left_anti"))
+    return tables.target.read()
+
+
 def close_orphaned_runs(ledger: CatalogTable, now: datetime, stale_age: timedelta) -> None:
     """Append a FAILED closing event ('abandoned') for every run that only ever opened."""
     events = ledger.read()
