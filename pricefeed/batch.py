@@ -13,6 +13,7 @@ import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricefeed.operators import audit, cleaning, competition, daily, models, quality, series, stations
 from pricefeed.plans import jobs, windows
@@ -71,11 +72,18 @@ def raw_readings_landing(spark: SparkSession, folder: str, output: str | None =
     return jobs.land_raw_readings(S.day_feed(spark, folder), output)
 
 
+def report_left_out(spark: SparkSession, output: str, left_out: int) -> None:
+    """Log how many incomplete or malformed readings a table lacks, and note it in a table beside it."""
+    log.warning("%s: %d readings left out as incomplete or malformed", output, left_out)
+    noted = spark.range(1).select(F.current_timestamp().alias("written_at"), F.lit(left_out).cast("long").alias("left_out"))
+    noted.write.mode("append").parquet(f"{output.rstrip('/')}-left-out")
+
+
 def typed_year_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Type and de-duplicate the annual readings into a year-partitioned table."""
     output = output or scratch_path(spark, "typed_year_store")
     table, left_out = jobs.typed_year_store(S.year_readings(spark, folder), output)
-    log.info("typed year store at %s: %d readings left out as incomplete or malformed", output, left_out)
+    report_left_out(spark, output, left_out)
     return table
 
 
@@ -107,7 +115,10 @@ def lineage_stamp(
 
 def daily_mean_all_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Daily means over every copy in every daily archive (no same-day filter), with reading counts."""
-    return daily.daily_mean_all_copies(S.day_readings(spark, folder))
+    output = scratch_path(spark, "daily_mean_all_copies")
+    means, left_out = jobs.mean_of_all_copies(S.day_readings(spark, folder), output)
+    report_left_out(spark, output, left_out)
+    return means
 
 
 def daily_vs_all_copies(spark: SparkSession, folder: str) -> DataFrame:

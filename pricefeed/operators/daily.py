@@ -122,8 +122,11 @@ def means_from_day_totals(totals: DataFrame) -> DataFrame:
 
 
 def daily_mean_all_copies(day_readings: DataFrame) -> DataFrame:
-    """Daily means over every copy in every daily archive (no same-day filter), with reading counts."""
-    priced = price_readings(day_readings, strict=True, keep_no_value=True)
+    """Daily means over every copy in every daily archive (no same-day filter), with reading counts.
+
+    Malformed readings are left out.
+    """
+    priced = price_readings(day_readings, strict=False, keep_no_value=True)
     return exact_mean(priced, ["nom", "day"]).select(
         F.col("nom").alias("fuel_type"), F.col("day").alias("date"), "average_price", "n_readings"
     )

@@ -245,19 +245,14 @@ def robust_daily_mean(year_readings: DataFrame, k: float = 3.0) -> DataFrame:
     return grouped.mapInPandas(lambda it: _trim_partition(it, k), ROBUST_SCHEMA)
 
 
-def heavy_hitter_stations(year_readings: DataFrame, top: int = 20, min_share: float = 0.005) -> DataFrame:
-    """Stations producing the most readings: up to ``top`` stations holding at least ``min_share`` of all rows.
+def heavy_hitter_stations(year_readings: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Stations producing the most readings: all that hold at least ``min_share`` of the rows.
 
     Counts per station are combined map-side in the single pass over the
     readings; the station table is tiny next to the feed, so the counts are
     exact rather than sketched.  The total comes from a scalar subquery that
-    reuses the per-station shuffle, and the top rows from a distributed
-    top-k.
+    reuses the per-station shuffle.
     """
     per = year_readings.groupBy("station_id").agg(F.count(F.lit(1)).alias("est_readings"))
     total = per.agg(F.sum("est_readings")).scalar()
-    return (
-        per.where(F.col("est_readings") >= F.lit(min_share) * total)
-        .orderBy(F.desc("est_readings"), "station_id")
-        .limit(top)
-    )
+    return per.where(F.col("est_readings") >= F.lit(min_share) * total)

@@ -30,6 +30,7 @@ from pricefeed.functions import readings as R
 from pricefeed.operators.audit import run_state, target_dedup_latest
 from pricefeed.operators.cleaning import classify_readings
 from pricefeed.operators.daily import (
+    daily_mean_all_copies,
     day_archive_totals,
     exact_mean,
     means_from_day_totals,
@@ -452,6 +453,20 @@ def validate_and_quarantine(readings: DataFrame, path: str) -> DataFrame:
     return classified.sparkSession.read.parquet(path).select(*classified.columns)
 
 
+def mean_of_all_copies(day_readings: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write the daily means over every archive copy; returns them and the number of malformed readings left out.
+
+    Malformed are complete readings whose time or price text can't be read.
+    They are counted during the same write.
+    """
+    ok = R.is_valid_timestamp() & (R.is_decimal() | R.is_no_value())
+    left_out = Observation("mean_of_all_copies")
+    malformed = F.count_if(R.is_complete() & ~F.coalesce(ok, F.lit(False)))
+    observed = day_readings.observe(left_out, malformed.alias("left_out"))
+    daily_mean_all_copies(observed).write.mode("overwrite").parquet(path)
+    return day_readings.sparkSession.read.parquet(path), int(left_out.get["left_out"])
+
+
 def typed_year_store(year_readings: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Type the annual readings once into a de-duplicated table partitioned by year.
 

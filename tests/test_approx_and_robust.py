@@ -56,12 +56,7 @@ def test_heavy_hitters_meet_their_bounds(spark, scale):
     got = batch.heavy_hitter_stations(spark, folder).toPandas()
     counts = S.year_readings(spark, folder).groupBy("station_id").count().toPandas().set_index("station_id")["count"]
     n = counts.sum()
-    assert len(got) <= 20
-    required = counts[counts > 0.01 * n]
-    if len(required) <= 20:
-        assert set(required.index) <= set(got.station_id)
-    else:  # more stations above 1% than rows allowed: the busiest twenty come back
-        assert sorted(got.est_readings, reverse=True) == sorted(counts, reverse=True)[:20]
+    assert set(counts[counts > 0.01 * n].index) <= set(got.station_id)
     for row in got.itertuples(index=False):
         assert abs(row.est_readings - counts[row.station_id]) <= 0.001 * n
         assert counts[row.station_id] >= 0.005 * n

@@ -4,12 +4,30 @@ from datetime import date, datetime
 
 from pricefeed.plans import jobs
 from pricefeed.session import scratch_path
+from pricefeed.sources.tables import flatten_feed
 
-from feed_rows import year_readings_frame
+from feed_rows import day_feed_frame, year_readings_frame
 
 D = date(2021, 6, 1)
 
 
+def test_mean_of_all_copies_leaves_malformed_readings_out(spark):
+    rows = [
+        (D, 1, "E10", "5", "2021-06-01T08:00:00", "1500"),
+        (date(2021, 6, 2), 1, "E10", "5", "2021-06-01T08:00:00", "1500"),  # carried over: counts again
+        (D, 2, "E10", "5", "2021-06-01T09:00:00", "1800"),
+        (D, 2, "E10", "5", "2021-06-01T09:00:00", "nan"),
+        (D, 2, "E10", None, "2021-06-01T08:00:00", "1"),  # incomplete: no reading at all
+        (D, 2, "E10", "5", "", "1"),  # malformed, as are the next two
+        (D, 2, "E10", "5", "junk", "1"),
+        (D, 2, "E10", "5", "2021-06-01T08:00:00", "1,5"),
+        (D, 3, "E85", "3", "2021-06-02T08:00:00", "NaN"),
+    ]
+    table, left_out = jobs.mean_of_all_copies(flatten_feed(day_feed_frame(spark, rows)), scratch_path(spark, "test-all-copies"))
+    assert left_out == 3
+    assert sorted(map(tuple, table.collect())) == [("E10", D, 1.6, 4), ("E85", date(2021, 6, 2), None, 1)]
+
+
 def test_typed_year_store_dedupes_and_counts_left_out(spark):
     rows = [
         (D, 1, "E10", "5", "2021-06-01T08:00:00", "1500"),
