@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricefeed.llm.storage import BROADCAST_ROWS, join_small, stored, without
+from pricefeed.llm.storage import BROADCAST_ROWS, join_small, set_aside, stored, without
 
 # Slots of one filter block; both slots of a text lie in the same block.
 BLOCK_SLOTS = 512
@@ -73,7 +73,7 @@ def mark_copies(
     marked alike; :func:`drop_copies` keeps one of them.  A null key is kept
     only if the group has no other.  An empty table gives an empty result.
     """
-    docs = without(docs, *RESULT, "block", "slots", "possible")
+    docs, as_given = set_aside(without(docs, *RESULT), key, text)
     blocks = min(MAX_BLOCKS, max(1, docs.count() // DOCUMENTS_PER_BLOCK))
     fingerprints = docs.select(F.xxhash64(normalised_text(F.col(text))).alias("fingerprint"))
     repeats = stored(repeated_slots(fingerprints, "fingerprint", blocks), "repeated-slots")
@@ -94,7 +94,7 @@ def mark_copies(
         marked = checked.where("possible").join(groups, "text_sha256", "left").unionByName(alone)
     grouped = F.col("group_size").isNotNull()
     return marked.select(
-        *[F.col(f"`{c}`") for c in docs.columns],
+        *as_given,
         F.when(grouped, F.col("keep_id")).otherwise(F.col(key)).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         (~grouped | F.col(key).eqNullSafe(F.col("keep_id"))).alias("kept"),
@@ -104,7 +104,8 @@ def mark_copies(
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group of equal texts, with the columns of ``docs``."""
+    docs, as_given = set_aside(docs, key, text)
     marked = mark_copies(docs, key, text).where("kept")
     single = marked.where("group_size = 1")
     first = marked.where("group_size > 1").dropDuplicates(["text_sha256"])
-    return single.unionByName(first).select(*[f"`{c}`" for c in without(docs, *RESULT).columns])
+    return single.unionByName(first).select(*as_given)

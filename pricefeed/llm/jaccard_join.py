@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pricefeed.llm.components import connected_components
 from pricefeed.llm.repeats import RepeatFilter, repeat_filter
-from pricefeed.llm.storage import join_small, stored, without
+from pricefeed.llm.storage import join_small, set_aside, stored
 from pricefeed.llm.words import Texts, mixed, slices, window_sums
 
 FRAGMENTS = 4
@@ -259,5 +259,5 @@ def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", **opt
     """One document of each group that links connect (the one with the least key), with the columns of ``docs``."""
     grouped = similar_sets(docs, key, text, **options)
     gone = stored(grouped.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("gone")), "similar-dropped")
-    small = join_small(docs.withColumn("gone", F.col(f"`{key}`").cast("long")), gone, "gone", "left_anti")
-    return small.select(*[f"`{c}`" for c in without(docs, "gone").columns])
+    docs, as_given = set_aside(docs, key)
+    return join_small(docs.withColumn("gone", F.col(f"`{key}`").cast("long")), gone, "gone", "left_anti").select(*as_given)

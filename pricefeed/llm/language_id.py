@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricefeed.llm.storage import join_small, stored, without
+from pricefeed.llm.storage import join_small, set_aside, stored
 from pricefeed.llm.words import IS_SPACE, Texts, slices
 from pricefeed.session import ship_package
 
@@ -182,7 +182,7 @@ def identify(
 
 
 def drop_unidentified(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents whose language :func:`identify` accepts, with the columns of ``docs``."""
+    """The documents whose language :func:`identify` accepts, with the columns of ``docs``; those with a null key stay."""
     refused = stored(identify(docs, key, **options).where("not accepted").select(F.col(key).alias("refused")), "unidentified")
-    kept = join_small(docs.withColumn("refused", F.col(f"`{key}`")), refused, "refused", "left_anti")
-    return kept.select(*[f"`{c}`" for c in without(docs, "refused").columns])
+    docs, as_given = set_aside(docs, key)
+    return join_small(docs.withColumn("refused", F.col(f"`{key}`")), refused, "refused", "left_anti").select(*as_given)

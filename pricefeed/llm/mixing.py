@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricefeed.llm.storage import join_small, stored, without
+from pricefeed.llm.storage import join_small, set_aside, stored, without
 
 # Each refinement splits a bucket in 2 ** STEP_BITS; the hash has HASH_BITS.
 STEP_BITS, HASH_BITS = 12, 60
@@ -126,7 +126,7 @@ def mix_sources(
     one document (more only where rows repeat a key).  Re-runs agree.
     Null sources form one source; null and empty texts have size 0.
     """
-    docs = without(docs, *RESULT, "source_key", "whole", "threshold", "hash")
+    docs, as_given = set_aside(without(docs, *RESULT), key, text, source)
     named = _source_key(F.col(source))
     fixed = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col(key)), 64 - HASH_BITS)
     records = stored(
@@ -150,12 +150,13 @@ def mix_sources(
     return (
         join_small(sized, plan, "source_key", "left")
         .withColumn("taken", F.col("size") * (F.col("whole") + extra))
-        .select(*[f"`{c}`" for c in docs.columns], *RESULT)
+        .select(*as_given, *RESULT)
     )
 
 
-def take_mix(docs: DataFrame, **options) -> DataFrame:
+def take_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with the columns of ``docs``."""
-    mixed = mix_sources(docs, **options).where("taken > 0")
+    docs, as_given = set_aside(docs, key, text, source)
+    mixed = mix_sources(docs, key, text, source, **options).where("taken > 0")
     times = F.expr("sequence(1, cast(taken / size as int))")
-    return mixed.withColumn("taken", F.explode(times)).select(*[f"`{c}`" for c in without(docs, *RESULT).columns])
+    return mixed.withColumn("taken", F.explode(times)).select(*as_given)

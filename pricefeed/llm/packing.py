@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricefeed.llm.storage import without
 from pricefeed.session import ship_package
 
 CAPACITY = 2048
@@ -94,7 +93,7 @@ def pack_block(rows: list[tuple[int, str, int, bytes]], capacity: int) -> list[l
         first_lane[s] = sum(lanes[t] for t in first_lane)
     bits = {c: 1 << i for i, c in enumerate(sorted(c for c, n in clusters.items() if n > 1))}
     bins, sequences = Bins(capacity), defaultdict(list)
-    for n, i, key, source, cluster, piece in sorted(items, key=lambda x: (-x[0], x[2], x[1])):
+    for n, i, key, source, cluster, piece in sorted(items, key=lambda x: (-x[0], x[2] is None, x[2] or 0, x[1])):
         lane = first_lane[source] + seen[source] % lanes[source]
         seen[source] += 1
         sequences[bins.place(n, 1 << lane, bits.get(cluster, 0))].append((key, i, n, piece))
@@ -150,7 +149,6 @@ def pack_sequences(
     numbers or null.
     """
     ship_package(docs.sparkSession)
-    docs = without(docs, "part", "order")
     order = F.xxhash64(F.lit("pack"), F.col(f"`{key}`"))
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     parts = max(1, total // (4 * BLOCK_BYTES))

@@ -157,7 +157,10 @@ def _cleaned(text: str):
 
 
 def clean(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The documents that :func:`judge` keeps, without their boilerplate lines."""
+    """The documents that :func:`judge` keeps, without their boilerplate lines.
+
+    Keys are unique; rows with a null key can't be told apart and are left out.
+    """
     docs = without(docs, "boilerplate_lines")
     judged = judge(docs, key, text, **options).where("kept").select(key, "boilerplate_lines")
     return docs.join(judged, key).select(*[f"`{c}`" for c in docs.columns], "boilerplate_lines").mapInArrow(_cleaned(text), docs.schema)

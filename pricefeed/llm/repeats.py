@@ -80,12 +80,14 @@ def repeat_filter(
 ):
     """A broadcast :class:`RepeatFilter` over ``hashes_of`` every slice of the text column."""
     ship_package(docs.sparkSession)
-    ranges = range_count(docs, text)
+    ranges, most = range_count(docs, text), max(limits)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text, SLICE_BYTES):
                 hashes = np.sort(hashes_of(part.column(text)))
+                # More than the highest limit of one hash tell nothing, and could fill a range.
+                hashes = hashes[np.append(np.ones(min(most, len(hashes)), bool), hashes[most:] != hashes[:-most])]
                 at = cuts(hashes, ranges)
                 low = hashes.astype(np.uint32)
                 filled = np.flatnonzero(np.diff(at))

@@ -66,13 +66,21 @@ def _sampled_splitters(records: DataFrame, ranges: int, total: int) -> list[int]
 
 
 def _subdivided(records: DataFrame, splitters: list[int], total: int) -> list[int]:
-    """The splitters, and more inside ranges with over twice the bytes or rows they should hold."""
+    """The splitters, and more inside ranges with over twice the bytes or rows they should hold.
+
+    Goes on until no range is overfull, or only those are that one record or
+    repeats of one key fill.
+    """
     fair = total / (len(splitters) + 1)
-    ranges = records.groupBy(_range(F.col("order"), splitters).alias("range"))
     eighths = [i / 8 for i in range(1, 8)]
-    fill = ranges.agg(F.sum("size").alias("bytes"), F.count("*").alias("n"), F.percentile_approx("order", eighths).alias("cuts"))
-    overfull = fill.where((F.col("bytes") > 2 * fair) | (F.col("n") > 2 * RANGE_ROWS)).select("cuts").collect()
-    return sorted({*splitters, *(cut for row in overfull for cut in row["cuts"])})
+    while True:
+        ranges = records.groupBy(_range(F.col("order"), splitters).alias("range"))
+        fill = ranges.agg(F.sum("size").alias("bytes"), F.count("*").alias("n"), F.percentile_approx("order", eighths).alias("cuts"))
+        overfull = fill.where((F.col("bytes") > 2 * fair) | (F.col("n") > 2 * RANGE_ROWS)).select("cuts").collect()
+        finer = sorted({*splitters, *(cut for row in overfull for cut in row["cuts"])})
+        if finer == splitters:
+            return splitters
+        splitters = finer
 
 
 def _running(records: DataFrame, splitters: list[int]) -> DataFrame:
@@ -105,8 +113,8 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
 
     ``slot`` is the place in the shard, from 0 without gaps.  A record's
     ``size`` is its text's UTF-8 bytes plus 8 (null text: 8 alone).  The
-    largest records are placed first, the others even out the shards' bytes.  Equal texts share a shard, unless a boundary falls into their
-    group.  ``text_crc32`` is the unsigned checksum of the text, 0 for null.
+    largest records are placed first, the others even out the shards' bytes.
+    Equal texts share a shard, unless a boundary falls into their group.  ``text_crc32`` is the unsigned checksum of the text, 0 for null.
 
     The result depends only on keys and texts.  Rows that repeat both may swap
     slots.  A null key is a key like any other.  With fewer records than shards

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricefeed.session import scratch_path
@@ -31,6 +31,16 @@ def join_small(
     return left.join(F.broadcast(right) if small else right, on, how)
 
 
+def set_aside(df: DataFrame, *needed: str) -> tuple[DataFrame, list[Column]]:
+    """``df`` with all but the ``needed`` columns under neutral names, and columns that select them as they were.
+
+    An operator's own columns then can't clash with those it carries along.
+    """
+    used = {n.lower() for n in needed}
+    names = [c if c.lower() in used else f"_carried_{i}" for i, c in enumerate(df.columns)]
+    return df.toDF(*names), [F.col(f"`{n}`").alias(c) for n, c in zip(names, df.columns)]
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` without the columns that an operator is about to add (in any case)."""
     taken = {n.lower() for n in names}

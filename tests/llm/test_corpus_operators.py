@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -225,8 +226,6 @@ def test_kneser_ney_probabilities_sum_to_one(docs):
     counts = trusted.groupBy("gram").agg(F.sum("n").alias("n")).persist()
     table = language_model.information_table(counts)
     seen = [r["gram"] >> language_model.BITS for r in counts.limit(50).collect()]
-    import numpy as np
-
     sums = np.exp(-table.reshape(-1, 1 << language_model.BITS).astype(float)).sum(1)
     assert np.allclose(sums[seen], 1, atol=1e-3) and np.allclose(sums[:1000], 1, atol=1e-3)
 
@@ -240,6 +239,54 @@ def test_perplexity_rejects_noise(spark):
     assert sum(got[i] for i in range(100)) >= 98 and not any(got[500 + i] for i in range(5)) and got[600] and got[601]
 
 
+def test_repeated_rows_do_not_repeat_themselves(spark):
+    text = sentence(random.Random(17), 60)
+    rows = [(1, text), (1, text), (2, text), (None, text)]
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in got) == [(0, 0), (1, 0), (1, 0), (2, 60)]
+
+
+def test_merged_spans():
+    keys, starts, ends = substring_dedup.merged_spans(*map(np.array, ([2, 1, 1, 1, 2], [5, 0, 30, 3, 0], [25, 40, 35, 20, 3])))
+    assert (keys.tolist(), starts.tolist(), ends.tolist()) == ([1, 2, 2], [0, 0, 5], [40, 3, 25])
+
+
+def test_ranges_are_subdivided_until_none_is_overfull(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGE_ROWS", 20)
+    records = spark.range(5000).select(F.xxhash64("id").alias("order"), F.lit(8).alias("size"))
+    splitters = sharding._subdivided(records, [], 40_000)
+    fill = records.groupBy(sharding._range(F.col("order"), splitters)).count()
+    assert fill.agg(F.max("count")).first()[0] <= 40
+
+
+def test_null_keys_repeated_rows_and_clashing_columns(spark):
+    """Every operator returns each row (or each word) of a table that breaks all promises."""
+    rng = random.Random(19)
+    added = ("keep_id", "group_size", "text_sha256", "size", "taken", "target", "shard", "slot", "part", "order", "n_words", "Score", "block", "key", "id")
+    texts = [None, "", "a", "a", "a b c", "w" * 3_000_000, "x y " * 200_000, *(sentence(rng, 70) for _ in range(8))]
+    rows = [(k, t, None, None, *[None] * len(added)) for t in texts for k in (None, None, 5, 5)]
+    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"{c} string" for c in added)
+    docs = spark.createDataFrame(rows, schema).repartition(4)
+    labels = docs.select("doc_id", (F.length("text") % 2).cast("int").alias("toxic"))
+    for result in (
+        exact_dedup.mark_copies(docs),
+        jaccard_join.similar_sets(docs.where("doc_id is null")),
+        substring_dedup.remove_repeats(docs),
+        sharding.assign_shards(docs, 4),
+        mixing.mix_sources(docs),
+        quality_rules.judge(docs),
+        language_id.identify(docs),
+        language_model.classify(docs, labels),
+        toxicity.score_toxicity(docs, labels),
+    ):
+        assert len(result.collect()) == (len(rows) if "n_shingles" not in result.columns else len(rows) // 2)
+    packed = packing.pack_sequences(docs).agg(F.sum("n_words")).first()[0]
+    assert packed == sum(len(words(r[1])) for r in rows)
+    assert exact_dedup.drop_copies(docs).count() == len({t or "" for t in texts})
+    for kept in (exact_dedup.drop_copies(docs), mixing.take_mix(docs), jaccard_join.drop_similar(docs), language_id.drop_unidentified(docs)):
+        assert kept.schema == docs.schema
+
+
 def test_empty_tables(empty):
     for result in (
         exact_dedup.mark_copies(empty),
