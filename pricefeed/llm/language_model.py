@@ -1,11 +1,11 @@
-"""Quality by the perplexity of an interpolated, modified Kneser-Ney model.
-
-The model is an n-gram model of characters, trained on all trusted documents.
-Its counts, contexts and lower orders are tables over the cluster, joined by
-n-gram to give the probabilities.  Characters fall into 64 classes, so the
-finished model has a fixed number of entries and every document is scored
-where it lies.  A document is kept unless its perplexity is above a quantile of
-the trusted ones in its own language.
+"""Quality by the perplexity of interpolated, modified Kneser-Ney models.
+
+A model of words, trained on all trusted documents, grows with their text; its
+n-grams are joined with those of each document.  Words that it does not know
+are spelled by a model of characters, trained on the same documents.  Characters
+fall into 64 classes, so that one has a fixed number of entries and is read
+where the documents lie.  A document is kept unless its perplexity is above a
+quantile of the trusted ones in its own language.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricefeed.llm.repeats import repeat_filter
 from pricefeed.llm.storage import join_small, stored
+from pricefeed.llm.word_model import all_names, discounts, frequent_from, learn, named, trigrams
 from pricefeed.llm.words import Texts, slices
 from pricefeed.session import ship_package
 
@@ -61,16 +63,6 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"gram": grams, "n": n})
 
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """What is taken off n-grams seen once, twice, and more often."""
-    n = counts.agg(*[F.sum((F.col("n") == i).cast("long")) for i in (1, 2, 3, 4)]).first()
-    n = [x or 0 for x in n]
-    if not all(n):
-        return [0.5, 0.75, 0.9]
-    y = n[0] / (n[0] + 2 * n[1])
-    return [min(max(i + 1 - (i + 2) * y * n[i + 1] / n[i], 0.1), i + 0.95) for i in range(3)]
-
-
 def _suffix(gram: str, order: int) -> Column:
     return F.col(gram).bitwiseAND(F.lit((1 << BITS * order) - 1))
 
@@ -88,7 +80,7 @@ def probabilities(counts: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
         orders.insert(0, stored(lower, "continuations"))
     found: list[tuple[DataFrame, DataFrame]] = []
     for order, table in enumerate(orders, 1):
-        once, twice, more = _discounts(table)
+        once, twice, more = discounts(table)
         off = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
         table = table.withColumns({"context": F.shiftright("gram", BITS), "off": off})
         contexts = stored(
@@ -117,19 +109,87 @@ def information_table(counts: DataFrame) -> np.ndarray:
     return -np.log(table).astype(np.float32)
 
 
-def _informed(model):
+def _informed(letters, known, frequent, unseen: float, start: float):
+    """Each text's information from spelling and frequent n-grams, and its other n-grams that the word model may know.
+
+    A trusted text learns nothing from n-grams that only itself has, so it is judged as if the model had not read it.
+    """
+
     def inform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams_known, seen, values = frequent.value
         for batch in batches:
-            for part in slices(batch, "text"):
-                grams, at = _grams(Texts(part.column("text")))
-                sums = np.append(0.0, np.cumsum(model.value[grams], dtype=np.float64))
+            for part in slices(batch, "text", 1 << 20):
+                texts = Texts(part.column("text"))
+                grams, at = _grams(texts)
+                sums = np.append(0.0, np.cumsum(letters.value[grams], dtype=np.float64))
+                found = trigrams(texts)
+                spelled = np.zeros(len(found.text))
+                spelled[found.is_word] = sums[found.ends] - sums[found.starts] + unseen
+                n_words = np.bincount(found.text[found.is_word], minlength=len(texts))
+                information = np.diff(sums[at]) + n_words * unseen + (n_words > 0) * start
+
+                trusted = part.column("trusted").to_numpy(zero_copy_only=False)
+                asked = []
+                for i in range(3):
+                    name = named(found.words[i:])
+                    maybe = np.where(trusted[found.text], known.value.at_least(1, name), known.value.at_least(0, name))
+                    asked.append((found.text[maybe], name[maybe], spelled[maybe] if i == 2 else np.zeros(maybe.sum())))
+                text, name, spelled = map(np.concatenate, zip(*asked))
+                order = np.lexsort((name, text))
+                text, name, spelled = text[order], name[order], spelled[order]
+                firsts = np.flatnonzero(np.append(True, (name[1:] != name[:-1]) | (text[1:] != text[:-1]))) if len(name) else np.zeros(0, np.int64)
+                times = np.diff(np.append(firsts, len(name)))
+                spelled = np.add.reduceat(spelled, firsts) if len(firsts) else spelled
+                text, name = text[firsts], name[firsts]
+
+                place = np.minimum(np.searchsorted(grams_known, name), max(len(grams_known) - 1, 0))
+                held = grams_known[place] == name if len(grams_known) else np.zeros(len(name), bool)
+                counts = np.flatnonzero(held)
+                counts = counts[~trusted[text[counts]] | (seen[place[counts]] > times[counts])]
+                change = times[counts] * values[place[counts]] - spelled[counts]
+                information += np.bincount(text[counts], change, minlength=len(texts))
+                rest = ~held
+                offsets = np.searchsorted(text[rest], np.arange(len(texts) + 1)).astype(np.int32)
                 yield pa.record_batch({
-                    "key": part.column("key"), "language": part.column("language"), "characters": np.diff(at), "information": np.diff(sums[at]),
+                    **{c: part.column(c) for c in ("key", "language", "trusted")}, "characters": np.diff(at), "information": information,
+                    "gram": pa.ListArray.from_arrays(offsets, name[rest].view(np.int64)),
+                    "times": pa.ListArray.from_arrays(offsets, times[rest].astype(np.int32)),
+                    "spelled": pa.ListArray.from_arrays(offsets, spelled[rest].astype(np.float32)),
                 })
 
     return inform
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """``key``, ``language``, ``trusted``, ``characters`` and ``information`` of every row."""
+    context = docs.sparkSession.sparkContext
+    texts = docs.where("trusted").select("text")
+    counts = stored(texts.mapInArrow(_counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
+    letters = context.broadcast(information_table(counts))
+    model = learn(texts)
+    least = frequent_from(model.values)
+    table = model.values.where(F.col("seen") >= least).toArrow()  # FREQUENT rows at most
+    grams, seen, values = (table[c].to_numpy() for c in ("gram", "seen", "value"))
+    order = np.argsort(grams.view(np.uint64))
+    frequent = context.broadcast((grams.view(np.uint64)[order], seen[order], values[order]))
+    known = repeat_filter(texts, "text", all_names, (1, 2))
+    columns = (
+        f"key {dict(docs.dtypes)['key']}, language string, trusted boolean, characters long, information double, "
+        "gram array<long>, times array<int>, spelled array<float>"
+    )
+    informed = docs.mapInArrow(_informed(letters, known, frequent, model.unseen, model.start), columns)
+    informed = stored(informed.withColumn("row", F.monotonically_increasing_id()), "information")
+    asked = informed.select("row", "trusted", F.inline(F.arrays_zip("gram", "times", "spelled")))
+    answered = asked.join(model.values.where(F.col("seen") < least), "gram").where("not trusted or seen > times")
+    change = stored(answered.groupBy("row").agg(F.sum(F.col("times") * F.col("value") - F.col("spelled")).alias("change")), "rare-words")
+    return stored(
+        join_small(informed.drop("gram", "times", "spelled"), change, "row", "left").select(
+            "key", "language", "trusted", "characters", (F.col("information") + F.coalesce("change", F.lit(0.0))).alias("information")
+        ),
+        "document-information",
+    )
+
+
 def classify(
     docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", quantile: float = QUANTILE
 ) -> DataFrame:
@@ -144,13 +204,10 @@ def classify(
     spark = docs.sparkSession
     ship_package(spark)
     named = docs.select(F.col(f"`{key}`").alias("key"), F.col(text).alias("text"), F.coalesce(F.col(language).cast("string"), F.lit("")).alias("language"))
-    trusted = stored(trusted.select(F.col(key).alias("key")).where("key is not null").distinct(), "trusted")
-    counted = join_small(named, trusted, "key", "left_semi").select("text").mapInArrow(_counted, "gram long, n long")
-    counts = stored(counted.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
-    model = spark.sparkContext.broadcast(information_table(counts))
-    kind = dict(named.dtypes)["key"]
-    measured = stored(named.mapInArrow(_informed(model), f"key {kind}, language string, characters long, information double"), "information")
-    known = join_small(measured, trusted, "key", "left_semi")
+    trusted = stored(trusted.select(F.col(key).alias("key")).where("key is not null").distinct().withColumn("trusted", F.lit(True)), "trusted")
+    flagged = join_small(named, trusted, "key", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+    measured = _measured(flagged)
+    known = measured.where("trusted")
     mean = known.agg(F.sum("information") / F.greatest(F.sum("characters"), F.lit(1))).first()[0] or 0.0
     smooth = (F.col("information") + mean * PRIOR_CHARACTERS) / (F.col("characters") + PRIOR_CHARACTERS)
     measured, known = (df.withColumn("perplexity", F.exp(smooth)) for df in (measured, known))

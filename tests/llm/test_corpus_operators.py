@@ -239,6 +239,20 @@ def test_perplexity_rejects_noise(spark):
     assert sum(got[i] for i in range(100)) >= 98 and not any(got[500 + i] for i in range(5)) and got[600] and got[601]
 
 
+def test_perplexity_sees_the_order_of_words(spark):
+    rng = random.Random(23)
+    phrases = [[rng.choice("bdfgklmnprst") + rng.choice("aeiou") + rng.choice("bdfgklmnprst") for _ in range(6)] for _ in range(40)]
+    rows = []
+    for i in range(260):
+        words = [w for p in rng.choices(phrases, k=15) for w in p]
+        if i >= 230:
+            rng.shuffle(words)
+        rows.append((i, " ".join(words), "en"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r for r in language_model.classify(docs, docs.where("doc_id < 200")).collect()}
+    assert all(got[i]["kept"] for i in range(200, 230)) and not any(got[i]["kept"] for i in range(230, 260))
+
+
 def test_repeated_rows_do_not_repeat_themselves(spark):
     text = sentence(random.Random(17), 60)
     rows = [(1, text), (1, text), (2, text), (None, text)]
