@@ -20,9 +20,8 @@ from pricefeed.llm.storage import join_small, set_aside, stored
 from pricefeed.llm.words import IS_SPACE, Texts, slices
 from pricefeed.session import ship_package
 
-# Rows with a declared language that the trigrams are learned from, at most: those with the least hashes.
+# About so many rows of each declared language are learned from, or all if it has fewer.
 TRAINING_ROWS = 20_000
-LANGUAGES = 60  # the most frequent declared ones among these
 TABLE = 1 << 15  # trigrams share this many places
 # Trigrams overlap and depend on each other, so their evidence counts in part, and no more than MOST natural units.
 WEIGHT, MOST = 0.2, 30.0
@@ -57,15 +56,13 @@ def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def _counted(languages: list[str]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), TABLE), np.int64)
+        number = {name: i for i, name in enumerate(languages)}
         for batch in batches:
             for part in slices(batch, "text"):
                 codes, first = _trigrams(Texts(part.column("text")))
-                for i, name in enumerate(part.column("declared").to_pylist()):
-                    own = codes[first[i] : first[i + 1]]
-                    counts[languages.index(name)] += np.bincount(np.minimum(own, TABLE - 1), minlength=TABLE)
-        filled = np.flatnonzero(counts.any(1))
-        yield pa.record_batch({"language": pa.array(filled, pa.int32()), "counts": pa.array([counts[i] for i in filled], pa.list_(pa.int64()))})
+                declared = np.array([number[name] for name in part.column("declared").to_pylist()], np.int64)
+                places, n = np.unique(np.repeat(declared, np.diff(first)) * TABLE + codes, return_counts=True)
+                yield pa.record_batch({"language": (places // TABLE).astype(np.int32), "place": (places % TABLE).astype(np.int32), "n": n})
 
     return count
 
@@ -73,13 +70,18 @@ def _counted(languages: list[str]):
 def learn_trigrams(labelled: DataFrame, languages: list[str]) -> np.ndarray:
     """Logarithm of each trigram's share by language, from ``text`` and ``declared``."""
     table = np.ones((len(languages), TABLE))
-    counted = labelled.mapInArrow(_counted(languages), "language int, counts array<long>").select("language", F.posexplode("counts"))
-    summed = counted.where("col > 0").groupBy("language", "pos").agg(F.sum("col").alias("n"))
-    for batch in summed.toArrow().to_batches():  # LANGUAGES x TABLE rows at most
-        table[batch.column("language"), batch.column("pos")] += batch.column("n").to_numpy()
+    counted = labelled.mapInArrow(_counted(languages), "language int, place int, n long")
+    summed = counted.groupBy("language", "place").agg(F.sum("n").alias("n"))
+    for batch in summed.toArrow().to_batches():  # TABLE rows a language at most
+        table[batch.column("language"), batch.column("place")] += batch.column("n").to_numpy()
     return np.log(table / table.sum(1, keepdims=True))
 
 
+def _shares(values: np.ndarray) -> np.ndarray:
+    """Each row scaled to the sum 1."""
+    return values / values.sum(1, keepdims=True)
+
+
 def _scored(logs: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +90,7 @@ def _scored(logs: np.ndarray):
                 codes = np.minimum(codes, TABLE - 1)
                 sums = np.stack([np.diff(np.append(0.0, np.cumsum(table[codes]))[first]) for table in logs], 1)
                 below = (sums - sums.max(1, keepdims=True)) * WEIGHT
-                likelihood = np.exp(np.maximum(below, -MOST))
+                likelihood = _shares(np.exp(np.maximum(below, -MOST)))
                 yield pa.record_batch({
                     **{c: part.column(c) for c in ("key", "declared", "host", "suffix")},
                     "trigrams": np.diff(first),
@@ -98,18 +100,37 @@ def _scored(logs: np.ndarray):
     return score
 
 
-def _shares(values: Column) -> Column:
-    """An array of numbers scaled to the sum 1."""
-    total = F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
-    return F.transform(values, lambda x: x / total)
+def _sums(column: str, n: int) -> Column:
+    return F.array(*[F.sum(F.get(column, F.lit(i))) for i in range(n)])
 
 
-def _times(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: x * y)
+def _decided(languages: list[str], corpus: np.ndarray):
+    """The likeliest language of each row, by its text, its declaration and its address."""
 
+    def filled(column: pa.Array) -> np.ndarray:
+        table = np.zeros((len(column), len(languages)))
+        table[column.is_valid().to_numpy(zero_copy_only=False)] = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(languages))
+        return table
 
-def _sums(column: str, n: int) -> Column:
-    return F.array(*[F.sum(F.get(column, F.lit(i))) for i in range(n)])
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1024):
+                part = batch.slice(start, 1024)
+                prior = _shares(filled(part.column("at_suffix")) + SMOOTHING * corpus)
+                prior = _shares(filled(part.column("at_host")) + SMOOTHING * prior)
+                # P(declaration | language) is in proportion to P(language | declaration) / P(language); no declaration says nothing.
+                declaration = _shares(filled(part.column("as_declared")) + SMOOTHING * corpus) / corpus
+                declaration[[name == "" for name in part.column("declared").to_pylist()]] = 1.0
+                posterior = _shares(filled(part.column("likelihood")) * declaration * prior)
+                confidence = posterior.max(1)
+                yield pa.record_batch({
+                    "key": part.column("key"),
+                    "language": pa.array(languages, pa.string()).take(pa.array(posterior.argmax(1))),
+                    "confidence": confidence,
+                    "accepted": (part.column("trigrams").to_numpy() > 0) & (confidence >= LEAST_CONFIDENCE),
+                })
+
+    return decide
 
 
 def identify(
@@ -123,7 +144,7 @@ def identify(
     """One row per document: its key, ``language``, ``confidence`` and ``accepted``.
 
     ``declared``, ``host`` and ``suffix`` name columns, each of which may be
-    missing or null.  Languages are those declared in the corpus.  Accepted are
+    missing or null.  Languages are all those declared in the corpus, however rare.  Accepted are
     texts with letters whose language has a confidence of 0.5 or more; others
     keep their likeliest language.  Null and empty texts have no letters.
     If nothing is declared anywhere, all languages are null and none accepted.
@@ -137,12 +158,12 @@ def identify(
         F.col(f"`{key}`").alias("key"), F.col(text).alias("text"), named(declared).alias("declared"), named(host).alias("host"), named(suffix).alias("suffix")
     )
     known = bare.where("declared != '' and text != ''")
-    sample = stored(known.orderBy(F.xxhash64("key"), "key").limit(TRAINING_ROWS).select("key", "declared"), "language-sample")
-    languages = sorted(r["declared"] for r in sample.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(LANGUAGES).collect())
+    found = stored(known.groupBy("declared").agg(F.count("*").alias("rows")), "declared-languages")
+    languages = sorted(r["declared"] for r in found.select("declared").collect())
     if not languages:
         return bare.select(F.col("key").alias(key), F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("accepted"))
-    ids = F.broadcast(sample.where(F.col("declared").isin(languages)).select("key").distinct())  # TRAINING_ROWS at most
-    logs = learn_trigrams(bare.where(F.col("declared").isin(languages)).join(ids, "key").select("text", "declared"), languages)
+    drawn = F.pmod(F.xxhash64("key", "text"), F.col("rows")) < TRAINING_ROWS
+    logs = learn_trigrams(join_small(known, found, "declared", "inner").where(drawn).select("text", "declared"), languages)
     kind = dict(bare.dtypes)["key"]
     scored = stored(
         bare.mapInArrow(_scored(logs), f"key {kind}, declared string, host string, suffix string, trigrams long, likelihood array<double>"),
@@ -151,34 +172,17 @@ def identify(
 
     # What the texts alone say, summed over the corpus, suffixes, hosts and declarations.
     n = len(languages)
-    lettered = scored.where("trigrams > 0").withColumn("share", _shares(F.col("likelihood")))
-    whole = lettered.agg(_sums("share", n)).first()[0]
+    lettered = scored.where("trigrams > 0")
+    whole = lettered.agg(_sums("likelihood", n)).first()[0]
     whole = np.array([x or 0.0 for x in whole]) + 1 / n
-    corpus = F.array(*[F.lit(float(x)) for x in whole / whole.sum()])
-    by_host = stored(lettered.groupBy("suffix", "host").agg(_sums("share", n).alias("at_host")), "language-hosts")
+    by_host = stored(lettered.groupBy("suffix", "host").agg(_sums("likelihood", n).alias("at_host")), "language-hosts")
     by_suffix = stored(by_host.groupBy("suffix").agg(_sums("at_host", n).alias("at_suffix")), "language-suffixes")
-    by_declared = stored(lettered.groupBy("declared").agg(_sums("share", n).alias("as_declared")), "language-declarations")
+    by_declared = stored(lettered.groupBy("declared").agg(_sums("likelihood", n).alias("as_declared")), "language-declarations")
 
-    def smoothed(counts: str, below: Column) -> Column:
-        filled = F.coalesce(F.col(counts), F.array_repeat(F.lit(0.0), n))
-        return _shares(F.zip_with(filled, below, lambda x, y: x + SMOOTHING * y))
-
-    prior = smoothed("at_host", smoothed("at_suffix", corpus))
-    # P(declaration | language) is in proportion to P(language | declaration) / P(language); no declaration says nothing.
-    declaration = F.when(F.col("declared") == "", F.array_repeat(F.lit(1.0), n)).otherwise(
-        F.zip_with(smoothed("as_declared", corpus), corpus, lambda x, y: x / y)
-    )
     joined = join_small(scored, by_host, ["suffix", "host"], "left")
     joined = join_small(join_small(joined, by_suffix, "suffix", "left"), by_declared, "declared", "left")
-    posterior = joined.select("key", "trigrams", _shares(_times(_times(F.col("likelihood"), declaration), prior)).alias("posterior"))
-    confidence = F.array_max("posterior")
-    names = F.array(*map(F.lit, languages))
-    return posterior.select(
-        F.col("key").alias(key),
-        F.get(names, (F.array_position("posterior", confidence) - 1).cast("int")).alias("language"),
-        confidence.alias("confidence"),
-        ((F.col("trigrams") > 0) & (confidence >= LEAST_CONFIDENCE)).alias("accepted"),
-    )
+    decided = joined.mapInArrow(_decided(languages, whole / whole.sum()), f"key {kind}, language string, confidence double, accepted boolean")
+    return decided.select(F.col("key").alias(key), *RESULT)
 
 
 def drop_unidentified(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:

@@ -205,6 +205,17 @@ def test_languages_of_held_back_texts(spark):
     assert not any(got[i]["accepted"] for i in (900, 901, 902))
 
 
+def test_every_declared_language_can_be_found(spark):
+    rng = random.Random(29)
+    rows = []
+    for i in range(75):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(8)]
+        rows += [(10 * i + j, " ".join(rng.choices(words, k=60)), f"language {i}") for j in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["language"] for r in language_id.identify(docs, host=None).collect()}
+    assert got == {i: name for i, _, name in rows}
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(11)
     rows = []
