@@ -252,7 +252,8 @@ def test_perplexity_rejects_noise(spark):
 
 def test_perplexity_sees_the_order_of_words(spark):
     rng = random.Random(23)
-    phrases = [[rng.choice("bdfgklmnprst") + rng.choice("aeiou") + rng.choice("bdfgklmnprst") for _ in range(6)] for _ in range(40)]
+    # All words begin and end alike, so the letters around a space don't tell which words follow each other.
+    phrases = [["kam" + "".join(rng.choices("bdfgelirstou", k=3)) + "nos" for _ in range(6)] for _ in range(40)]
     rows = []
     for i in range(260):
         words = [w for p in rng.choices(phrases, k=15) for w in p]
