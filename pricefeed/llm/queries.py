@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefeed.llm import (
     exact_dedup,
+    fill_in_middle,
     jaccard_join,
     language_id,
     language_model,
     mixing,
     packing,
     quality_rules,
+    sentence_pieces,
     sharding,
     substring_dedup,
+    token_alignment,
     toxicity,
 )
 
@@ -98,3 +103,38 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract(host, r"([^.]+)$", 1).alias("suffix"),
     )
     return language_id.identify(pages, key="page_id", host="host", suffix="suffix")
+
+
+def vocabulary(name: str) -> str:
+    """The path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def middles_to_fill_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document rearranged for filling in a middle of whole lines, and digests of the result and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(documents(spark, folder).select("doc_id", "text"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256")
+    )
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of sentencepiece ids, and digests of the ids and of the text decoded from them."""
+    model = vocabulary("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode(documents(spark, folder).select("doc_id", "text"), model).drop("text")
+    return sentence_pieces.decode(encoded, model).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens under two vocabularies line up, and how common its links are in the corpus."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    aligned = token_alignment.align(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
