@@ -23,7 +23,7 @@ LINKS = T.ArrayType(T.StructType([T.StructField(c, T.IntegerType()) for c in ("a
 # A pair that makes more than one in so many links is frequent; there are at most so many of them.
 FREQUENT = 100_000
 # Bytes of text aligned at once.
-ALIGNED_BYTES = 2 << 20
+ALIGNED_BYTES = 1 << 20
 
 
 def placed(tokens: pa.LargeListArray, lengths: np.ndarray, name: str) -> pd.DataFrame:
