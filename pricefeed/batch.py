@@ -1,8 +1,8 @@
 """Ready-to-run queries over a folder of landed feed tables.
 
 Each function takes a session and the folder holding ``year_readings``,
-``day_feed``, ``archives``, ``daily_prices``, ``run_ledger`` and
-``station_sites`` as Parquet, reads the whole tables it needs and returns a lazy DataFrame.  Parameters
+``day_feed``, ``archives``, ``daily_prices``, ``run_ledger``, ``station_sites``
+and ``landed_files`` as Parquet, reads the whole tables it needs and returns a lazy DataFrame.  Parameters
 such as ``today`` or the chosen days are keyword arguments; their defaults fit
 a feed whose daily archives run from December 2021 to February 2022.
 """
@@ -15,9 +15,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefeed.operators import audit, cleaning, competition, daily, models, quality, series, stations
+from pricefeed.operators import audit, cleaning, competition, daily, history, landings, models, quality, series, stations
 from pricefeed.plans import jobs, windows
-from pricefeed.plans.store import RunContext, stamp_lineage
+from pricefeed.plans.store import RunContext, stamp_lineage, store_by_station
 from pricefeed.session import scratch_path
 from pricefeed.sources import tables as S
 
@@ -272,6 +272,11 @@ def ledger_table_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return audit.ledger_table_reconcile(S.run_ledger(spark, folder), S.daily_prices(spark, folder))
 
 
+def stored_price_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price the target table has held, from the run that wrote it to the run that replaced it."""
+    return audit.stored_price_versions(S.daily_prices(spark, folder))
+
+
 # Planning -----------------------------------------------------------------
 
 
@@ -348,6 +353,43 @@ def unit_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unit_anomalies(S.year_readings(spark, folder))
 
 
+def feed_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributes that appear in or vanish from the readings of each landed file, and files that can't be read."""
+    return landings.feed_attribute_drift(S.landed_files(spark, folder))
+
+
+def relanding_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that a re-landed archive added or removed since its previous landing."""
+    return landings.relanding_changes(S.landed_files(spark, folder))
+
+
+# Prices over time -----------------------------------------------------------
+
+
+def daily_vs_annual_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Beside each reading of the daily archives, the price the annual archives had in force then."""
+    return history.daily_vs_annual_readings(S.day_readings(spark, folder), S.year_readings(spark, folder))
+
+
+def station_price_history(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Periods of unchanged price per station and fuel from both feeds, stored in buckets by station."""
+    columns = ["station_id", "nom", "id", "maj", "valeur"]
+    both = S.year_readings(spark, folder).select(*columns).unionByName(S.day_readings(spark, folder).select(*columns))
+    path = scratch_path(spark, "station-price-history")
+    name = name or f"station_price_history_{path.rsplit('/', 1)[-1]}"
+    return store_by_station(history.price_periods(both), name, path, sort_by=("station_id", "fuel_type", "valid_from"))
+
+
+def reporting_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last reading of every time a station reported a fuel without a break of over 14 days."""
+    return history.reporting_spells(S.year_readings(spark, folder))
+
+
+def matched_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price index per fuel that compares each station only with itself."""
+    return history.matched_price_index(S.year_readings(spark, folder))
+
+
 # Stations -------------------------------------------------------------------
 
 

@@ -1,9 +1,9 @@
 """Order-insensitive comparison of a Spark result with rows computed elsewhere.
 
 Used to check queries against their reference SQL: both sides become pandas
-frames with the same columns, values are normalised (doubles rounded to a
-relative tolerance, timestamps and dates to ISO text, arrays to tuples) and
-compared as multisets.
+frames with the same columns, values are normalised (timestamps and dates to
+ISO text, arrays to tuples) and compared as multisets, doubles within a
+relative tolerance.
 """
 
 from __future__ import annotations
@@ -68,10 +68,33 @@ def diff_frames(actual: pd.DataFrame, expected: pd.DataFrame, digits: int = 9) -
         return f"columns differ: {list(actual.columns)} vs {list(expected.columns)}"
     cols = list(actual.columns)
     a, e = rows_of(actual, cols, digits), rows_of(expected, cols, digits)
-    if a == e:
+    extra, missing = _without_close(a - e, e - a, 10.0 ** (1 - digits))
+    if not extra and not missing:
         return None
-    extra, missing = a - e, e - a
     return (
-        f"{len(actual)} vs {len(expected)} rows; {sum(extra.values())} unexpected, {sum(missing.values())} missing; "
-        f"e.g. unexpected {list(extra)[:2]} missing {list(missing)[:2]}"
+        f"{len(actual)} vs {len(expected)} rows; {len(extra)} unexpected, {len(missing)} missing; "
+        f"e.g. unexpected {extra[:2]} missing {missing[:2]}"
     )
+
+
+def _without_close(extra: Counter, missing: Counter, tolerance: float) -> tuple[list, list]:
+    """The rows left once those are paired that differ only in doubles, and in these by no more than the tolerance."""
+
+    def split(row: tuple) -> tuple[tuple, tuple]:
+        numbers = [isinstance(v, (int, float)) and not isinstance(v, bool) for v in row]
+        return tuple(None if n else v for n, v in zip(numbers, row)), tuple(v for n, v in zip(numbers, row) if n)
+
+    candidates: dict[tuple, list[tuple]] = {}
+    for row in missing.elements():
+        candidates.setdefault(split(row)[0], []).append(row)
+    unpaired = []
+    for row in extra.elements():
+        key, numbers = split(row)
+        others = candidates.get(key, [])
+        for other in others:
+            if all(x == y or float in (type(x), type(y)) and math.isclose(x, y, rel_tol=tolerance) for x, y in zip(numbers, split(other)[1])):
+                others.remove(other)
+                break
+        else:
+            unpaired.append(row)
+    return unpaired, [row for rows in candidates.values() for row in rows]

@@ -165,3 +165,28 @@ def ledger_run_gaps(ledger: DataFrame, target: DataFrame) -> DataFrame:
         "gap_end",
         "failed_runs",
     )
+
+
+def stored_price_versions(target: DataFrame) -> DataFrame:
+    """Every price the target table has held, from the run that wrote it to the run that replaced it.
+
+    Of rows that one run wrote for a key, the one with the latest trigger time
+    counts, then the highest price.  ``valid_to`` is null for the newest
+    version; see :func:`prices_as_of`.
+    """
+    key = ["source_id", "fuel_type", "date"]
+    written = target.groupBy(*key, "execution_date_time").agg(F.max(F.struct("trigger_date_time", "average_price"))["average_price"].alias("average_price"))
+    runs = Window.partitionBy(*key).orderBy("execution_date_time")
+    return written.select(
+        *key,
+        F.row_number().over(runs).cast("long").alias("version"),
+        "average_price",
+        F.col("execution_date_time").alias("valid_from"),
+        F.lead("execution_date_time").over(runs).alias("valid_to"),
+    )
+
+
+def prices_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The prices that the target table held at a moment, one per source, fuel and day."""
+    at = ntz_literal(moment)
+    return versions.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))

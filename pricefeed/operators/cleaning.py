@@ -52,8 +52,8 @@ def price_readings(
         kept = readings.where(used & R.is_valid_timestamp() & (R.is_decimal() | R.is_no_value()))
         typed = kept.withColumns({"ts": R.parse_timestamp(), "_raw_price": R.parse_price_text()})
     if not keep_no_value:
-        # The time comes first: a strict check must see it also where there is no price.
-        typed = typed.where(F.col("ts").isNotNull() & F.col("_raw_price").isNotNull())
+        # Where there is no price, a strict check must still see the time; no time is that early.
+        typed = typed.where(F.col("_raw_price").isNotNull() | (F.col("ts") < F.lit("0001-01-01").cast("timestamp_ntz")))
     return typed.withColumns(
         {"day": F.to_date("ts"), "price": R.in_euros("_raw_price", "ts", cutoff, divisor)}
     ).drop("_raw_price")

@@ -205,7 +205,7 @@ def incremental_load_from_archives(
     the run.  Daily documents are usually small; ``split_bytes`` cuts larger
     ones into parts parsed in parallel, as the backfill from archives does.
     """
-    from pricefeed.sources.archives import ArchiveError, unpack_archives
+    from pricefeed.sources.archives import ArchiveError, latest_of_periods, staged_folder, unpack_archives
     from pricefeed.sources.xml_feed import land_feed_readings
 
     def compute(work_folder: str) -> DataFrame:
@@ -215,11 +215,11 @@ def incremental_load_from_archives(
             return stamp_lineage(tables.spark.createDataFrame([], "fuel_type string, date date, average_price double"), ctx)
         keys = [d.strftime("%Y%m%d") for d in days]
         staging = f"{work_folder}/staging"
-        unpacked = unpack_archives(archives, landing_dir, staging, keys, split_bytes=split_bytes).collect()
+        unpacked = unpack_archives(latest_of_periods(archives), landing_dir, staging, keys, split_bytes=split_bytes).collect()
         rejected = sorted(r["archive"] for r in unpacked if r["status"] != "ok")
         if rejected:
             raise ArchiveError(f"archives with unsafe member names: {', '.join(rejected)}")
-        documents = [staging] if split_bytes else [f"{staging}/{r['member']}" for r in unpacked]
+        documents = [staged_folder(staging, r["archive"]) + ("" if split_bytes else f"/{r['member']}") for r in unpacked]
         readings = land_feed_readings(tables.spark, documents, f"{work_folder}/readings", expected_keys=keys)
         rows = stamp_lineage(checked_reading_prices(readings, days, work_folder), ctx)
         return without_stored_keys(rows, stored) if skip_existing else rows
@@ -324,7 +324,7 @@ def backfill_load_from_archives(
     landed as Parquet in the run folder; the totals, checks and means run on
     that table exactly as :func:`backfill_load` does on parsed readings.
     """
-    from pricefeed.sources.archives import ArchiveError, unpack_archives
+    from pricefeed.sources.archives import ArchiveError, latest_of_periods, staged_folder, unpack_archives
     from pricefeed.sources.xml_feed import land_feed_readings
 
     def compute(work_folder: str) -> DataFrame:
@@ -332,11 +332,11 @@ def backfill_load_from_archives(
         if not years:
             return stamp_lineage(tables.spark.createDataFrame([], "fuel_type string, date date, average_price double"), ctx)
         staging = f"{work_folder}/staging"
-        unpacked = unpack_archives(archives, landing_dir, staging, years, split_bytes=split_bytes).collect()
+        unpacked = unpack_archives(latest_of_periods(archives), landing_dir, staging, years, split_bytes=split_bytes).collect()
         rejected = sorted(r["archive"] for r in unpacked if r["status"] != "ok")
         if rejected:
             raise ArchiveError(f"archives with unsafe member names: {', '.join(rejected)}")
-        documents = [staging] if split_bytes else [f"{staging}/{r['member']}" for r in unpacked]
+        documents = [staged_folder(staging, r["archive"]) + ("" if split_bytes else f"/{r['member']}") for r in unpacked]
         readings = land_feed_readings(
             tables.spark, documents, f"{work_folder}/readings", partition_by="period_key", expected_keys=years
         )

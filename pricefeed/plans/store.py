@@ -166,3 +166,15 @@ def stamp_lineage(prices: DataFrame, ctx: RunContext) -> DataFrame:
         ntz_literal(ctx.trigger_date_time).alias("trigger_date_time"),
         ntz_literal(ctx.start_date_time).alias("execution_date_time"),
     ).select(*TARGET_COLUMNS)
+
+
+def store_by_station(table: DataFrame, name: str, path: str, buckets: int = 64, sort_by: tuple[str, ...] = ("station_id",)) -> DataFrame:
+    """``table`` written as a new catalog table in buckets by station, and read back.
+
+    Joins and groupings on ``station_id`` of tables with equal ``buckets``
+    need no shuffle.  Every bucket is one sorted file; choose as many as keep
+    a file within some hundred MB.
+    """
+    dealt = table.repartition(buckets, "station_id")
+    dealt.write.bucketBy(buckets, "station_id").sortBy(*sort_by).option("path", path).saveAsTable(name)
+    return table.sparkSession.table(name)

@@ -4,8 +4,10 @@ The feed is kept as Parquet tables in one folder, one ``<name>.parquet`` per
 table: ``year_readings`` (flat readings of the annual archives), ``day_feed``
 (station elements of the daily archives, readings nested in ``prix``),
 ``archives`` (what was landed), ``daily_prices`` (the target table),
-``run_ledger`` (run events) and ``station_sites`` (where stations stand).  Readers only declare the scan; Catalyst prunes
-columns and pushes filters into it.
+``run_ledger`` (run events), ``station_sites`` (where stations stand) and
+``landed_files`` (the ZIP files behind the daily archives, each landing of each
+piece).  Readers only declare the scan; Catalyst prunes columns and pushes
+filters into it.
 """
 
 from __future__ import annotations
@@ -105,6 +107,10 @@ def station_sites(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "station_sites")
 
 
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landed_files")
+
+
 def flatten_feed(stations: DataFrame) -> DataFrame:
     """One row per ``prix`` element of each station row, attributes renamed.
 

@@ -1,5 +1,6 @@
 """End-to-end loads: target table, ledger events, failures, re-runs, resume, upsert and compaction."""
 
+import os
 import uuid
 from datetime import date, datetime, timedelta
 
@@ -10,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pricefeed.plans import jobs
 from pricefeed.plans.store import RunContext, ledger_table, target_table
 from pricefeed.session import scratch_path
+from pricefeed.sources.archives import unpack_archives
 from pricefeed.sources.tables import TARGET_SCHEMA
 
 from feed_rows import GOLDEN, day_feed_frame, year_readings_frame
@@ -157,7 +159,6 @@ def test_compaction_keeps_latest_run_and_is_idempotent(spark):
 def write_zip_feed(root, readings):
     """One ZIP per archive day holding that day's feed document (readings invented for the tests)."""
     import io
-    import os
     import zipfile
     from xml.sax.saxutils import quoteattr
 
@@ -198,6 +199,25 @@ def test_incremental_load_from_archives_matches_parsed_feed(spark, split_bytes):
         jobs.incremental_load_from_archives(archives.where("period_key = '20211231'"), f"{root}/landing", fresh_tables(spark, [stored_row(date(2021, 12, 31))]), ctx(), TODAY)
 
 
+@pytest.mark.parametrize("split_bytes", [None, 150])
+def test_two_archives_of_a_day_with_one_member_name(spark, split_bytes):
+    """The archive that landed last counts alone; both files hold a member of the same name."""
+    root = scratch_path(spark, "test-archives")
+    root = root[len("file:"):] if root.startswith("file:") else root
+    day = date(2021, 12, 31)
+    long = [(day, i, "E10", "5", "2021-12-31T08:00:00", "1500") for i in range(40)]
+    short = [(day, i, "E10", "5", "2021-12-31T08:00:00", "1900") for i in range(3)]
+    (first,), (second,) = write_zip_feed(f"{root}/landing", short), write_zip_feed(f"{root}/other", long)
+    os.rename(f"{root}/other/{second[0]}", f"{root}/landing/again.zip")
+    landed = [first[:4] + (datetime(2022, 1, 2, 9),), ("again.zip", *second[1:4], datetime(2022, 1, 2, 4))]
+    archives = spark.createDataFrame(landed, "archive string, period_key string, kind string, member string, landed_at timestamp_ntz")
+    for rows, price in ((archives, 1.9), (archives.where("archive = 'again.zip'"), 1.5)):
+        loaded = jobs.incremental_load_from_archives(rows, f"{root}/landing", fresh_tables(spark, [stored_row(day)]), ctx(), date(2022, 1, 1), split_bytes=split_bytes)
+        assert [r["average_price"] for r in loaded.collect()] == [price]
+    both = unpack_archives(archives, f"{root}/landing", f"{root}/staging", ["20211231"], split_bytes=split_bytes)
+    assert both.count() == 2 and sorted(os.listdir(f"{root}/staging")) == ["again.zip", first[0]]
+
+
 def test_quarantined_load_sets_malformed_readings_aside(spark):
     bad = GOLDEN + [
         (date(2022, 1, 1), 9, "E10", "5", "2022-01-01T10:00:00", "1,573"),  # malformed price, invented
@@ -215,7 +235,6 @@ def test_quarantined_load_sets_malformed_readings_aside(spark):
 @pytest.mark.parametrize("split_bytes", [None, 200])
 def test_backfill_from_archives_matches_parsed_readings(spark, split_bytes):
     import io
-    import os
     import zipfile
     from xml.sax.saxutils import quoteattr
 
