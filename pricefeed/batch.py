@@ -15,7 +15,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefeed.operators import audit, cleaning, competition, daily, history, landings, models, quality, series, stations
+from pricefeed.operators import audit, cleaning, competition, daily, history, landings, models, quality, series, stations, summaries
 from pricefeed.plans import jobs, windows
 from pricefeed.plans.store import RunContext, stamp_lineage, store_by_station
 from pricefeed.session import scratch_path
@@ -380,6 +380,12 @@ def station_price_history(spark: SparkSession, folder: str, name: str | None = N
     return store_by_station(history.price_periods(both), name, path, sort_by=("station_id", "fuel_type", "valid_from"))
 
 
+def price_span_summaries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Price quantiles and stations per month and for all days, from stored summaries of the archive days."""
+    stored = summaries.store_day_summaries(S.day_readings(spark, folder), output or scratch_path(spark, "day-summaries"))
+    return summaries.price_spans(stored)
+
+
 def reporting_spells(spark: SparkSession, folder: str) -> DataFrame:
     """First and last reading of every time a station reported a fuel without a break of over 14 days."""
     return history.reporting_spells(S.year_readings(spark, folder))
@@ -451,6 +457,11 @@ def cheapest_station_nearby(spark: SparkSession, folder: str) -> DataFrame:
     return competition.cheapest_station_nearby(S.year_readings(spark, folder), S.station_sites(spark, folder))
 
 
+def nearest_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other stations of every station, however far."""
+    return competition.nearest_stations(S.station_sites(spark, folder))
+
+
 def local_price_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """For every station and fuel, how often nearby stations follow its price cuts within a day."""
     return competition.local_price_leaders(S.year_readings(spark, folder), S.station_sites(spark, folder))

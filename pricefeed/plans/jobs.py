@@ -66,14 +66,15 @@ def run_logged(
     tables: LoadTables,
     ctx: RunContext,
     compute: Callable[[str], DataFrame],
-    commit: str = "append",
+    commit: str | Callable[[DataFrame], None] = "append",
     summary: Callable[[], str | None] | None = None,
 ) -> DataFrame:
     """Run one load between its ledger events; returns the rows the run wrote.
 
     ``compute`` gets the run's folder (for intermediate tables) and returns
-    the rows to write.  ``commit`` is ``append`` (add the rows) or ``merge``
-    (replace stored rows of the same key, atomically).  On failure the ledger
+    the rows to write.  ``commit`` is ``append`` (add the rows), ``merge``
+    (replace stored rows of the same key, atomically) or a function that puts
+    the written rows into the target.  On failure the ledger
     gets a ``FAILED`` event and the error is raised again.  ``summary``, if
     given, supplies a note for the ``OK`` event's message column.
     """
@@ -87,7 +88,9 @@ def run_logged(
         written = spark.read.parquet(f"{run_folder}/rows")
         n = written.count()
         note = summary() if summary else None
-        if commit == "merge":
+        if callable(commit):
+            commit(written)
+        elif commit == "merge":
             merge_into_target(tables.target, written)
         elif n:
             tables.target.append(written)
@@ -365,6 +368,54 @@ def gap_repair_load(year_readings: DataFrame, tables: LoadTables, ctx: RunContex
     return run_logged(tables, ctx, compute)
 
 
+def outdated_days(files: DataFrame, target: DataFrame, source_id: int) -> tuple[DataFrame, list[date]]:
+    """The latest landing of each archive and piece, and the stored days that one of these came too late for."""
+    landings = files.groupBy("archive", "piece").agg(F.max(F.struct("landed_at", "file_date")).alias("latest"))
+    latest = landings.select("archive", "piece", "latest.*")
+    loaded = target.where(F.col("source_id") == source_id).groupBy("date").agg(F.max("execution_date_time").alias("loaded_at"))
+    outdated = latest.join(loaded, latest["file_date"] == loaded["date"]).where("landed_at > loaded_at")
+    return latest, [r["date"] for r in outdated.select("date").distinct().orderBy("date").collect()]
+
+
+def correction_load(files: DataFrame, tables: LoadTables, ctx: RunContext) -> DataFrame:
+    """Compute the stored days anew whose archives landed again after they were loaded, and replace them.
+
+    ``files`` are landed ZIP files.  Of each archive and piece the latest
+    landing counts.  All rows of the run's source for these days give way to
+    the new ones in one step; all other rows stay.  An outdated day with a
+    file that can't be read, without readings or with malformed text fails the
+    run and leaves the table as it was.  The run's start must be later than
+    all landings; then a second run finds nothing to correct.
+    """
+    from pricefeed.sources.archives import ArchiveError
+    from pricefeed.sources.landings import LANDING, landed_elements
+
+    days: list[date] = []
+
+    def compute(work_folder: str) -> DataFrame:
+        latest, outdated = outdated_days(files, tables.target.read(), ctx.source_id)
+        days.extend(outdated)
+        if not days:
+            return stamp_lineage(tables.spark.createDataFrame([], "fuel_type string, date date, average_price double"), ctx)
+        of_days = files.where(F.col("file_date").isin(days)).join(latest.select(*LANDING), LANDING, "left_semi")
+        landed_elements(of_days).write.parquet(f"{work_folder}/elements")
+        elements = tables.spark.read.parquet(f"{work_folder}/elements")
+        unreadable = sorted({r["archive"] for r in elements.where("not readable").select("archive").collect()})
+        if unreadable:
+            raise ArchiveError(f"landed archives that can't be read: {', '.join(unreadable)}")
+        attributes = [F.col("attributes")[name].alias(name) for name in ("nom", "id", "maj", "valeur")]
+        readings = elements.where("attributes is not null").select("file_date", "station_id", *attributes)
+        return stamp_lineage(checked_reading_prices(readings, days, work_folder), ctx)
+
+    def replace_days(new_rows: DataFrame) -> None:
+        if days:
+            stored = tables.target.read()
+            outdated = (F.col("source_id") == ctx.source_id) & F.col("date").isin(days)
+            tables.target.replace(stored.where(~outdated).unionByName(new_rows))
+
+    return run_logged(tables, ctx, compute, commit=replace_days)
+
+
 def withdraw_failed_runs(tables: LoadTables) -> DataFrame:
     """Take the prices of runs logged as failed out of the target, atomically; returns what remains.
 

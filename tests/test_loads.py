@@ -264,3 +264,49 @@ def test_backfill_from_archives_matches_parsed_readings(spark, split_bytes):
     )
     from_table = jobs.backfill_load(year_readings_frame(spark, GOLDEN), fresh_tables(spark), ctx(), 2021, 2022)
     assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
+
+
+def landed_day(day, piece, hour, *prices, content=None):
+    """A row of landed files: one station with a reading per price (contents invented for the tests)."""
+    import io
+    import zipfile
+
+    elements = "".join(f'<prix nom="E10" id="5" maj="{day.isoformat()}T08:00:00" valeur="{p}"/>' for p in prices)
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as archive:
+        archive.writestr("feed.xml", f'<feed><station id="1">{elements}</station></feed>')
+    return f"fuel_day_{day:%Y%m%d}.zip", piece, day, datetime(2022, 1, 3, hour), out.getvalue() if content is None else content
+
+
+def test_days_that_landed_again_are_corrected_once(spark):
+    schema = "archive string, piece long, file_date date, landed_at timestamp_ntz, content binary"
+    one, two, three = date(2022, 1, 1), date(2022, 1, 2), date(2022, 1, 3)
+    loaded = datetime(2022, 1, 3, 6)
+    stored = [stored_row(d, fuel, 9.0, source, loaded) for d in (one, two) for fuel, source in (("E10", 4), ("gone", 4), ("E10", 7))]
+    tables = fresh_tables(spark, stored)
+    files = [
+        landed_day(one, 0, 1, "9.0"),
+        landed_day(one, 0, 9, "1.5", "1.7"),  # after the load
+        landed_day(one, 0, 9, "1.5", "1.7"),  # the same landing once more
+        landed_day(one, 1, 2, "1.9"),
+        landed_day(two, 0, 2, "1.0"),  # in time
+        landed_day(three, 0, 9, "1.0"),  # never loaded
+    ]
+    before = sorted(map(str, tables.target.read().collect()))
+    broken = spark.createDataFrame([*files, landed_day(one, 2, 9, content=b"cut off")], schema)
+    malformed = spark.createDataFrame([*files, landed_day(one, 2, 9, "1,5")], schema)
+    for bad in (broken, malformed):
+        run = ctx(datetime(2022, 1, 4))
+        with pytest.raises(Exception):
+            jobs.correction_load(bad, tables, run)
+        assert [(e["status"], e["nb_rows"]) for e in events(tables, run.run_id)] == [("WIP", 0), ("FAILED", 0)]
+        assert sorted(map(str, tables.target.read().collect())) == before
+
+    run = ctx(datetime(2022, 1, 4))
+    new = jobs.correction_load(spark.createDataFrame(files, schema), tables, run).collect()
+    assert [(r["fuel_type"], r["date"], r["average_price"], r["execution_date_time"]) for r in new] == [("E10", one, 1.7, datetime(2022, 1, 4))]
+    assert events(tables, run.run_id)[-1]["nb_rows"] == 1
+    after = {(r["fuel_type"], r["date"], r["source_id"], r["average_price"]) for r in tables.target.read().collect()}
+    assert after == {("E10", one, 4, 1.7), ("E10", one, 7, 9.0), ("E10", two, 4, 9.0), ("gone", two, 4, 9.0), ("E10", two, 7, 9.0)}
+    assert jobs.correction_load(spark.createDataFrame(files, schema), tables, ctx(datetime(2022, 1, 5))).count() == 0
+    assert tables.target.read().count() == 5
