@@ -15,7 +15,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefeed.operators import audit, cleaning, competition, daily, history, landings, models, quality, series, stations, summaries
+from pricefeed.operators import audit, cleaning, competition, daily, history, influence, landings, models, quality, series, stations, summaries
 from pricefeed.plans import jobs, windows
 from pricefeed.plans.store import RunContext, stamp_lineage, store_by_station
 from pricefeed.session import scratch_path
@@ -467,6 +467,11 @@ def local_price_leaders(spark: SparkSession, folder: str) -> DataFrame:
     return competition.local_price_leaders(S.year_readings(spark, folder), S.station_sites(spark, folder))
 
 
+def station_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations ranked by how far their price cuts spread, per fuel."""
+    return influence.station_influence(S.year_readings(spark, folder), S.station_sites(spark, folder))
+
+
 # Models ----------------------------------------------------------------------
 
 # Annual archives from this year on are scored by the anomaly model; earlier
