@@ -148,12 +148,12 @@ def period_key_of_day(day) -> Column:
 def day_of_period_key(key) -> Column:
     """'yyyyMMdd' back to a date; null unless it is eight digits naming a real day."""
     k = col(key)
-    return F.when(k.rlike(r"^[0-9]{8}$"), F.try_to_timestamp(k, F.lit("yyyyMMdd")).cast("date"))
+    return F.when(k.rlike(r"^[0-9]{8}\z"), F.try_to_timestamp(k, F.lit("yyyyMMdd")).cast("date"))
 
 
 def year_of_period_key(key) -> Column:
     k = col(key)
-    return F.when(k.rlike(r"^[0-9]{4}$"), k.cast("int"))
+    return F.when(k.rlike(r"^[0-9]{4}\z"), k.cast("int"))
 
 
 def month_start(day) -> Column:

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from pricefeed.operators import daily
+from pricefeed.operators.cleaning import complete_readings
 from pricefeed.sources.tables import flatten_feed
 
 from feed_rows import GOLDEN, day_feed_frame, year_readings_frame
@@ -49,3 +50,10 @@ def test_many_days_equal_union_of_single_days(spark):
     for d in (date(2021, 12, 31), date(2022, 1, 1)):
         one.update(as_dict(daily.daily_prices_for_days(flatten_feed(feed.where(feed.file_date == d)))))
     assert both == one
+
+
+def test_complete_readings_lose_their_fuel_code_and_nothing_else(spark):
+    got = complete_readings(flatten_feed(day_feed_frame(spark, GOLDEN)))
+    assert got.columns == ["period_key", "file_date", "station_id", "nom", "maj", "valeur"]
+    want = [(f"{day:%Y%m%d}", day, station, nom, maj, value) for day, station, nom, code, maj, value in GOLDEN if code is not None]
+    assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) == 10

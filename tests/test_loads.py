@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from pricefeed.plans import jobs
-from pricefeed.plans.store import RunContext, ledger_table, target_table
+from pricefeed.plans.store import RunContext, ledger_table, stamp_lineage, target_table
 from pricefeed.session import scratch_path
 from pricefeed.sources.archives import unpack_archives
 from pricefeed.sources.tables import TARGET_SCHEMA
@@ -310,3 +310,14 @@ def test_days_that_landed_again_are_corrected_once(spark):
     assert after == {("E10", one, 4, 1.7), ("E10", one, 7, 9.0), ("E10", two, 4, 9.0), ("gone", two, 4, 9.0), ("E10", two, 7, 9.0)}
     assert jobs.correction_load(spark.createDataFrame(files, schema), tables, ctx(datetime(2022, 1, 5))).count() == 0
     assert tables.target.read().count() == 5
+
+
+def test_stamped_rows_carry_the_runs_times_in_whole_seconds(spark):
+    prices = spark.createDataFrame([(date(2022, 1, 1), 1.5, "E10")], "date date, average_price double, fuel_type string")
+    run = RunContext(4, datetime(2022, 1, 2, 4, 59, 0, 999), datetime(2022, 1, 2, 5, 0, 7, 123456))
+    stamped = stamp_lineage(prices, run)
+    assert stamped.columns == TARGET_SCHEMA.names
+    assert [tuple(r) for r in stamped.collect()] == [("E10", date(2022, 1, 1), 1.5, 4, datetime(2022, 1, 2, 4, 59), datetime(2022, 1, 2, 5, 0, 7))]
+    tables = fresh_tables(spark)
+    tables.target.append(stamped)
+    assert [tuple(r) for r in tables.target.read().collect()] == [tuple(r) for r in stamped.collect()]
