@@ -27,7 +27,7 @@ LEAST_WORDS = 50
 REPEAT_WINDOW = 3
 
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-RESULT = (*FIGURES, "boilerplate_words", "boilerplate_lines", "base_failed", "kept")
+RESULT = (*FIGURES, "base_failed", "kept", "boilerplate_words", "boilerplate_lines")
 
 IS_SYMBOL = np.zeros(256, bool)
 IS_SYMBOL[list(b"#*$%&|<>")] = True
