@@ -14,7 +14,7 @@ from collections import Counter
 
 import pandas as pd
 
-FEED_TABLES = ("year_readings", "day_feed", "archives", "daily_prices", "run_ledger", "station_sites")
+FEED_TABLES = ("year_readings", "day_feed", "archives", "daily_prices", "run_ledger", "station_sites", "landed_files")
 
 
 def run_duckdb(sql: str, folder: str) -> pd.DataFrame:
