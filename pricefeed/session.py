@@ -19,8 +19,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
-    # Python workers get landed ZIP files as rows.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
 }
 
 
