@@ -64,7 +64,7 @@ def _leading(size: int, percent: int) -> int:
 def _described(width: int, percent: int, known: RepeatFilter):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 shingles, at = shingle_sets(part.column("text"), width)
                 shared, frequent = known.value.at_least(0, shingles), known.value.at_least(1, shingles)
                 digests, leads, parts = [], [], []
@@ -217,6 +217,7 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", width
     known = repeat_filter(named, "text", lambda column: shingle_sets(column, width)[0], (2, FREQUENT))
     kind = "key long, size long, digest binary, leading array<long>, shared binary"
     sets = stored(named.mapInArrow(_described(width, percent, known), kind), "shingle-sets")
+    known.unpersist()  # executors need its memory for other work
 
     possible = sets.where("digest is not null and key is not null")
     equal = stored(possible.groupBy("digest").agg(F.min("key").alias("id"), F.count("*").alias("copies")), "equal-sets")

@@ -23,6 +23,8 @@ from pricefeed.session import ship_package
 # About so many rows of each declared language are learned from, or all if it has fewer.
 TRAINING_ROWS = 20_000
 TABLE = 1 << 15  # trigrams share this many places
+# Bytes of text handled at once, if no single text is longer; each takes about 50 bytes of working memory.
+PART_BYTES = 1 << 20
 # Trigrams overlap and depend on each other, so their evidence counts in part, and no more than MOST natural units.
 WEIGHT, MOST = 0.2, 30.0
 # Documents that a level's estimate counts as, against the level below.
@@ -58,7 +60,7 @@ def _counted(languages: list[str]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = {name: i for i, name in enumerate(languages)}
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART_BYTES):
                 codes, first = _trigrams(Texts(part.column("text")))
                 declared = np.array([number[name] for name in part.column("declared").to_pylist()], np.int64)
                 places, n = np.unique(np.repeat(declared, np.diff(first)) * TABLE + codes, return_counts=True)
@@ -85,7 +87,7 @@ def _shares(values: np.ndarray) -> np.ndarray:
 def _scored(logs: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART_BYTES):
                 codes, first = _trigrams(Texts(part.column("text")))
                 codes = np.minimum(codes, TABLE - 1)
                 sums = np.stack([np.diff(np.append(0.0, np.cumsum(table[codes]))[first]) for table in logs], 1)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text hashed at once; each takes about 40 bytes of working memory.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 # Bytes of text that an operator handles at once, if no single text is longer.
 SLICE_BYTES = 4 << 20
 
