@@ -30,6 +30,8 @@ WEIGHT, MOST = 0.2, 30.0
 # Documents that a level's estimate counts as, against the level below.
 SMOOTHING = 20.0
 LEAST_CONFIDENCE = 0.5
+# A language tag with further parts, such as en-US or zh_Hant_TW; the first one names the language.
+LONG_TAG = r"^([a-z]{2,3})[-_][a-z0-9_-]*\z"
 
 RESULT = ("language", "confidence", "accepted")
 
@@ -146,7 +148,8 @@ def identify(
     """One row per document: its key, ``language``, ``confidence`` and ``accepted``.
 
     ``declared``, ``host`` and ``suffix`` name columns, each of which may be
-    missing or null.  Languages are all those declared in the corpus, however rare.  Accepted are
+    missing or null.  Languages are all those declared in the corpus, however
+    rare; of a longer tag the first part counts, so en-US is en.  Accepted are
     texts with letters whose language has a confidence of 0.5 or more; others
     keep their likeliest language.  Null and empty texts have no letters.
     If nothing is declared anywhere, all languages are null and none accepted.
@@ -157,7 +160,11 @@ def identify(
         return F.coalesce(F.lower(F.trim(F.col(column).cast("string"))), F.lit("")) if column else F.lit("")
 
     bare = docs.select(
-        F.col(f"`{key}`").alias("key"), F.col(text).alias("text"), named(declared).alias("declared"), named(host).alias("host"), named(suffix).alias("suffix")
+        F.col(f"`{key}`").alias("key"),
+        F.col(text).alias("text"),
+        F.regexp_replace(named(declared), LONG_TAG, "$1").alias("declared"),
+        named(host).alias("host"),
+        named(suffix).alias("suffix"),
     )
     known = bare.where("declared != '' and text != ''")
     found = stored(known.groupBy("declared").agg(F.count("*").alias("rows")), "declared-languages")

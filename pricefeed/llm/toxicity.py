@@ -24,10 +24,10 @@ from pricefeed.llm.storage import join_small, stored
 from pricefeed.llm.words import IS_SPACE, Texts, slices
 from pricefeed.session import ship_package
 
-# Labelled rows that the lexicon and the trees are fitted on, at most: those with the least hashes.
+# Labelled rows that the lexicon and the trees are fitted on by default, at most: those with the least hashes.
 LEXICON_ROWS, TREE_ROWS = 8_000, 40_000
 # A lexicon entry's count among toxic texts must be this unlikely by chance (natural logarithm).
-LEXICON_EVIDENCE, LEXICON_SIZE = 12.0, 5_000
+LEXICON_EVIDENCE = 12.0
 STEMS = (4, 6)
 NEAR = 5
 SECOND_PERSON = (
@@ -64,7 +64,10 @@ def _distinct_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def learn_lexicon(labelled: DataFrame) -> np.ndarray:
-    """Sorted hashes of words and stems that mark toxic texts, from ``text`` and ``toxic`` (0 or 1)."""
+    """Sorted hashes of words and stems that mark toxic texts, from ``text`` and ``toxic`` (0 or 1).
+
+    Every entry with enough evidence counts; their number is bounded by the words of the labelled rows given.
+    """
     rows, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == rows:
         return np.zeros(0, np.uint64)
@@ -78,8 +81,7 @@ def learn_lexicon(labelled: DataFrame) -> np.ndarray:
         .withColumn("evidence", F.col("toxic") * (F.log(F.col("toxic") / both) + math.log(rows / toxic)))
         .where(F.col("evidence") >= LEXICON_EVIDENCE)
     )
-    found = counts.orderBy(F.desc("evidence"), "entry").limit(LEXICON_SIZE).select("entry").collect()
-    return np.sort(np.array([r["entry"] for r in found], np.int64).view(np.uint64))
+    return np.sort(counts.select("entry").toArrow()["entry"].to_numpy().view(np.uint64))
 
 
 def _sums(flags: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -122,21 +124,32 @@ def held_out(key: Column) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % 5 == 0
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    label: str = "toxic",
+    lexicon_rows: int = LEXICON_ROWS,
+    tree_rows: int = TREE_ROWS,
+) -> DataFrame:
     """One row per document: its key, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5).
 
     ``labels`` has the key and a label of 0 or 1; null labels are left out, as
     are those of :func:`held_out` keys.  The score depends on the text alone.
     Null and empty texts are scored as texts without words.  Without labels of
     both kinds every score is the share of label 1 (0 without any).
+
+    The trees are fitted on ``tree_rows`` labelled documents at most, the
+    lexicon on ``lexicon_rows`` of these; all documents are scored.
     """
     ship_package(docs.sparkSession)
     named = docs.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     order = F.xxhash64("key")
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic"))
     known = known.where("key is not null and toxic in (0, 1)").where(~held_out(F.col("key"))).dropDuplicates(["key"])
-    known = stored(known.orderBy(order, "key").limit(TREE_ROWS), "toxicity-labels")
-    first = known.orderBy(order, "key").limit(LEXICON_ROWS)
+    known = stored(known.orderBy(order, "key").limit(tree_rows), "toxicity-labels")
+    first = known.orderBy(order, "key").limit(lexicon_rows)
     lexicon = learn_lexicon(stored(named.join(F.broadcast(first), "key"), "lexicon-texts"))
 
     kind = dict(named.dtypes)["key"]

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from pricefeed.llm import (
     toxicity,
 )
 from pricefeed.llm.components import connected_components
+from pricefeed.llm.words import Texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, block int"
 
@@ -216,6 +218,20 @@ def test_every_declared_language_can_be_found(spark):
     assert got == {i: name for i, _, name in rows}
 
 
+def test_regional_tags_name_one_language(spark):
+    texts = {"en": "the thing is nothing", "de": "der Schein ist keiner"}
+    rows = [(i, texts[tag[:2].lower()], tag) for i, tag in enumerate(["en-US", "de", "EN", "de_AT", "en-gb", "de-"] * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["language"] for r in language_id.identify(docs, host=None).collect()} == {"en", "de"}
+
+
+def test_lexicon_has_every_entry_with_evidence(spark):
+    words = [f"w{i}x" for i in range(6000)]
+    rows = [(" ".join(words) if i % 2 else "plain words only", i % 2) for i in range(60)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert np.isin(Texts(pa.array([" ".join(words)])).words(True)[0], lexicon).all()
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(11)
     rows = []
