@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricefeed.functions import readings as R
 from pricefeed.operators.stations import valid_prices
-from pricefeed.session import materialised
+from pricefeed.session import materialised, tasks_for
 
 SERIES = ["station_id", "nom"]
 
@@ -25,26 +25,32 @@ def daily_vs_annual_readings(day_readings: DataFrame, year_readings: DataFrame)
 
     The two feeds meet in one shuffle by station, fuel and day, which is stored.  Annual
     readings from before the first daily one matter only as the last price
-    known then, so they are reduced to one row per station and fuel first.
+    known then, so they are reduced to one row per station, fuel and month first.
     """
+    spark = day_readings.sparkSession
     daily = valid_prices(day_readings).select(*SERIES, "day", "ts", "price", F.lit(None).cast("double").alias("annual"))
-    first_day = daily.agg(F.min("day")).first()[0]
+    first_day, n_daily = daily.agg(F.min("day"), F.count(F.lit(1))).first()
     is_old = F.substring("maj", 1, 10) < str(first_day)
-    old = valid_prices(year_readings.where(is_old)).groupBy(*SERIES).agg(F.max(F.struct("ts", "price")).alias("closing"))
+    n_annual, n_old = year_readings.agg(F.count(F.lit(1)), F.count_if(is_old)).first()
+    old_parts, parts = tasks_for(spark, n_old), tasks_for(spark, n_daily + n_annual - n_old)
+    months = [*SERIES, "month"]
+    old = valid_prices(year_readings.where(is_old)).select(*SERIES, R.month_start("ts").alias("month"), F.struct("ts", "price").alias("closing"))
+    old = old.repartition(old_parts, *months).groupBy(*months).agg(F.max("closing").alias("closing")).withColumnRenamed("month", "day")
     recent = valid_prices(year_readings.where(~is_old)).select(*SERIES, "day", "ts", F.lit(None).cast("double").alias("price"), F.col("price").alias("annual"))
 
     keys = [*SERIES, "day"]
-    points = daily.unionByName(recent).repartition(*keys).groupBy(*keys, "ts").agg(F.max("price").alias("price"), F.max("annual").alias("annual"))
+    points = daily.unionByName(recent).repartition(parts, *keys).groupBy(*keys, "ts").agg(F.max("price").alias("price"), F.max("annual").alias("annual"))
     annual = F.when(F.col("annual").isNotNull(), F.struct("ts", F.col("annual").alias("price")))
     known = F.last(annual, ignorenulls=True).over(Window.partitionBy(*keys).orderBy("ts"))
     so_far = materialised(points.withColumn("known", known).drop("annual"), "readings-of-both-feeds")
 
     # What each day begins with: the last annual reading of the days before.
-    closings = so_far.groupBy(*keys).agg(F.max("known").alias("closing")).unionByName(old.withColumn("day", F.lit(None).cast("date")))
-    before = Window.partitionBy(*SERIES).orderBy(F.asc_nulls_first("day")).rowsBetween(Window.unboundedPreceding, -1)
-    openings = closings.withColumn("opening", F.last("closing", ignorenulls=True).over(before)).drop("closing")
+    closings = so_far.groupBy(*keys).agg(F.max("known").alias("closing")).unionByName(old)
+    before = Window.partitionBy(*SERIES).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    openings = closings.repartition(old_parts + parts, *SERIES).withColumn("opening", F.last("closing", ignorenulls=True).over(before)).drop("closing")
 
-    matched = so_far.where("price is not null").join(openings.where("day is not null and opening is not null"), keys, "left")
+    openings = openings.where(F.col("opening").isNotNull() & (F.col("day") >= F.lit(first_day))).repartition(parts, *keys)
+    matched = so_far.where("price is not null").repartition(parts, *keys).join(openings, keys, "left")
     in_force = matched.withColumn("known", F.coalesce("known", "opening"))
     return in_force.select(
         "station_id",

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+from pricefeed import session
 from pricefeed.operators import audit, history
 from pricefeed.plans.store import store_by_station
 from pricefeed.session import scratch_path
@@ -77,6 +78,17 @@ def test_spells_end_after_fourteen_days(spark):
     }
 
 
+def many_readings(spark):
+    return spark.range(300).selectExpr("id % 60 station_id", "if(id % 2 = 0, 'E10', 'SP98') nom", "'1' id", "concat('2022-01-0', 1 + id % 7, 'T10:00:00') maj", "'1.5' valeur")
+
+
+def test_more_readings_are_compared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    compared = history.daily_vs_annual_readings(many_readings(spark), many_readings(spark).hint("merge"))
+    assert compared.where("difference = 0").count() == 300
+    assert compared.rdd.getNumPartitions() >= 60
+
+
 def test_periods_of_unchanged_price(spark):
     rows = [
         (1, "E10", "2022-01-01T08:00:00", "1.5"),
