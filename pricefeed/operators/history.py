@@ -99,7 +99,8 @@ def price_periods(readings: DataFrame) -> DataFrame:
     then joined over the days.
     """
     keys = [*SERIES, "day"]
-    points = valid_prices(readings).repartition(*keys).groupBy(*keys, "ts").agg(F.max("price").alias("price"))
+    parts = tasks_for(readings.sparkSession, readings.count())
+    points = valid_prices(readings).repartition(parts, *keys).groupBy(*keys, "ts").agg(F.max("price").alias("price"))
 
     def runs(rows: DataFrame, groups: list[str], order: str) -> DataFrame:
         within = Window.partitionBy(*groups).orderBy(order)
@@ -109,7 +110,7 @@ def price_periods(readings: DataFrame) -> DataFrame:
     in_day = runs(points, keys, "ts").groupBy(*keys, "run").agg(
         F.first("price").alias("price"), F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("readings")
     )
-    periods = runs(in_day.drop("run"), SERIES, "first").groupBy(*SERIES, "run").agg(
+    periods = runs(in_day.drop("run").repartition(parts, *SERIES), SERIES, "first").groupBy(*SERIES, "run").agg(
         F.first("price").alias("price"), F.min("first").alias("valid_from"), F.max("last").alias("last_seen"), F.sum("readings").alias("readings")
     )
     following = F.lead("valid_from").over(Window.partitionBy(*SERIES).orderBy("valid_from"))

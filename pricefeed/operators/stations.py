@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pricefeed.functions import readings as R
 from pricefeed.operators.cleaning import price_readings
 from pricefeed.operators.daily import exact_median
-from pricefeed.session import materialised, ship_package
+from pricefeed.session import materialised, ship_package, tasks_for
 
 
 def valid_prices(year_readings: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def price_points(year_readings: DataFrame) -> DataFrame:
     null at the ends of the day; ``opening`` is the day's first time and price.
     """
     keys = ["station_id", "nom", "day"]
-    points = valid_prices(year_readings).repartition(*keys).groupBy(*keys, "ts").agg(F.max("price").alias("price"))
+    parts = tasks_for(year_readings.sparkSession, year_readings.count())
+    points = valid_prices(year_readings).repartition(parts, *keys).groupBy(*keys, "ts").agg(F.max("price").alias("price"))
     in_day = Window.partitionBy(*keys).orderBy("ts")
     return points.withColumns(
         {

@@ -3,7 +3,7 @@
 from datetime import date, datetime
 
 from pricefeed import session
-from pricefeed.operators import audit, history
+from pricefeed.operators import audit, history, stations
 from pricefeed.plans.store import store_by_station
 from pricefeed.session import scratch_path
 from pricefeed.sources.tables import TARGET_SCHEMA
@@ -89,6 +89,12 @@ def test_more_readings_are_compared_by_more_tasks(spark, monkeypatch):
     assert compared.rdd.getNumPartitions() >= 60
 
 
+def test_more_readings_are_joined_to_periods_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    assert history.price_periods(many_readings(spark)).rdd.getNumPartitions() >= 30
+    assert stations.price_points(many_readings(spark)).rdd.getNumPartitions() >= 30
+
+
 def test_periods_of_unchanged_price(spark):
     rows = [
         (1, "E10", "2022-01-01T08:00:00", "1.5"),
