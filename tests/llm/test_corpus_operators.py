@@ -281,6 +281,18 @@ def test_perplexity_sees_the_order_of_words(spark):
     assert all(got[i]["kept"] for i in range(200, 230)) and not any(got[i]["kept"] for i in range(230, 260))
 
 
+def test_perplexity_leaves_no_tables_of_ngrams(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pricefeed.llm.storage.scratch_path", lambda _, name: f"{tmp_path}/{name}/{len(list(tmp_path.glob('*/*')))}")
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    rng = random.Random(29)
+    docs = spark.createDataFrame([(i, sentence(rng, 50), "en") for i in range(20)], "doc_id long, text string, lang string")
+    assert language_model.classify(docs, docs.where("doc_id < 10")).count() == 20
+    left = {path.parent.name for path in tmp_path.glob("*/*")}
+    assert "document-information" in left and not [name for name in left if "word" in name or name == "information"]
+    assert spark.conf.get(setting, None) == before
+
+
 def test_repeated_rows_do_not_repeat_themselves(spark):
     text = sentence(random.Random(17), 60)
     rows = [(1, text), (1, text), (2, text), (None, text)]
