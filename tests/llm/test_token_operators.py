@@ -4,15 +4,18 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricefeed.llm import sentence_pieces, token_alignment
+from pricefeed.llm import sentence_pieces, token_alignment, token_tables
 from pricefeed.llm.fill_in_middle import fill_in_middle, restored
+from pricefeed.llm.words import slices
 
 BYTE_MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECE_MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -145,6 +148,23 @@ def test_long_texts_are_aligned_whole(docs):
     assert len(got) == 2 and all(r["n_groups"] == r["written"] > 0 and r["n_a"] > 20_000 for r in got)
 
 
+def test_texts_encoded_at_once_take_little_memory():
+    rng = random.Random(3)
+    made = pa.array([" ".join(f"{rng.randrange(1 << 20):x}" for _ in range(150)) for _ in range(7000)])  # 6 MB of different words
+    part = next(slices(pa.record_batch({"text": made}), "text", token_tables.TABLE_BYTES))
+    vocabulary = token_tables.PieceVocabulary(sentence_pieces.read_model(PIECE_MODEL))
+    default, counted = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(counted)
+    tracemalloc.start()
+    try:
+        token_tables.encode(vocabulary, token_tables.led_by_space(part.column("text")))
+        peak = tracemalloc.get_traced_memory()[1] + counted.max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(default)
+    assert peak < 140e6
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert fill_in_middle(empty).count() == 0
