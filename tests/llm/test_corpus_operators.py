@@ -180,6 +180,14 @@ def test_sequences_hold_every_text_once(docs, rows):
     assert joined == {i: t for i, t in texts.items() if words(t)}
 
 
+def test_a_task_packs_few_bytes_however_many_there_are(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat("id", F.repeat(F.lit(" word"), 20_000)).alias("text"), F.lit("a").alias("source"))
+    sequences = packing.pack_sequences(docs).select(F.shiftright("sequence_id", 40).alias("task"), "n_words", F.length(F.array_join("texts", "")).alias("size"))
+    tasks = sequences.groupBy("task").agg(F.sum("n_words").alias("n_words"), F.sum("size").alias("size")).collect()
+    assert sum(t["n_words"] for t in tasks) == 300 * 20_001
+    assert max(t["size"] for t in tasks) < 12 << 20
+
+
 def test_common_lines_are_boilerplate(spark):
     rng = random.Random(5)
     line = "Same  LINE for " + sentence(rng, 60)
